@@ -30,7 +30,7 @@ def with_decoded_fields(records: DataFrame, value_col: str = "value") -> DataFra
     parts = F.split(F.col(value_col), FIELD_SEPARATOR, -1)
     first = _field(parts, 0)
     ms = F.when(first.rlike(_INTEGER), first.try_cast("long"))
-    ms = F.when(F.abs(ms) <= F.lit(_MAX_EPOCH_MS), ms)
+    ms = F.when(ms.between(F.lit(-_MAX_EPOCH_MS), F.lit(_MAX_EPOCH_MS)), ms)
     fields_ok = F.coalesce(F.size(parts) >= 5, F.lit(False))
     for i in range(1, 5):
         fields_ok = fields_ok & F.coalesce(_field(parts, i) != F.lit(""), F.lit(False))
