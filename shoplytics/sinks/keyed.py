@@ -65,6 +65,10 @@ class SetStore(_BatchStore):
     def members(self) -> DataFrame:
         return self._raw().select(*self.keys).distinct()
 
+    def stored(self) -> DataFrame:
+        """The stored rows as they are; each member appears once."""
+        return self._raw().select(*self.keys)
+
     def members_before(self, batch_id: int) -> DataFrame:
         """The set as it stood before ``batch_id``; a retry sees the same set."""
         return self._before(batch_id).select(*self.keys)
@@ -88,6 +92,12 @@ class CounterStore(_BatchStore):
         return (self._raw().groupBy(*self.keys)
                 .agg(F.sum(self.value).cast("long").alias(self.value)))
 
+    def totals_upto(self, batch_id: int) -> DataFrame:
+        """Totals including batch ``batch_id`` and none after it."""
+        return (self._raw().where(F.col(BATCH_COLUMN) <= F.lit(int(batch_id)))
+                .groupBy(*self.keys)
+                .agg(F.sum(self.value).cast("long").alias(self.value)))
+
     def totals_before(self, batch_id: int) -> DataFrame:
         return (self._before(batch_id).groupBy(*self.keys)
                 .agg(F.sum(self.value).cast("long").alias(self.value)))
@@ -108,9 +118,23 @@ class ValueStore(_BatchStore):
     def put(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, batch_id)
 
-    def current(self) -> DataFrame:
+    def current(self, upto_batch: int | None = None) -> DataFrame:
+        """Each key's latest value, optionally as of batch ``upto_batch``."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = (self._raw().groupBy(*self.keys)
+        raw = self._raw()
+        if upto_batch is not None:
+            raw = raw.where(F.col(BATCH_COLUMN) <= F.lit(int(upto_batch)))
+        latest = (raw.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_value")))
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_value.{c}").alias(c)
                                for c in self.schema.fieldNames()])
+
+
+class LogStore(_BatchStore):
+    """Rows appended per batch id; a replayed batch id replaces its rows."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._write(rows, batch_id)
+
+    def rows(self) -> DataFrame:
+        return self._raw().select(*self.schema.fieldNames())

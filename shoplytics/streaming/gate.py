@@ -1,0 +1,124 @@
+"""The click-fraud gate as per-user streaming state.
+
+A stream cannot read its own output, so the blacklist that gates the
+stream lives in the state of each user: the ban flag and the user's
+running (date, ad) click counts.  A micro-batch's clicks of a banned user
+are dropped; otherwise the batch is admitted whole, added to the counts,
+and the user is banned once a count reaches the threshold.  The ban takes
+effect from the next batch and is never lifted.
+
+Before the shuffle to the state operator, each input partition reduces its
+clicks to (user, date, ad, n), so a bot user sends a few rows per task
+rather than every click.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The pandas functions below travel to the executors by value, so the
+# Python workers need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+KEYS = ["user_id", "date", "ad_id"]
+
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+
+GATE_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("admitted", T.LongType()),
+    T.StructField("banned_now", T.BooleanType()),
+])
+
+GATE_STATE_SCHEMA = T.StructType([
+    T.StructField("banned", T.BooleanType()),
+    T.StructField("counts", T.StringType()),
+])
+
+_MERGE_EVERY = 16
+
+
+def _merge(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    whole = pd.concat(frames, ignore_index=True)
+    return whole.groupby(KEYS, sort=False, dropna=False, as_index=False)["n"].sum()
+
+
+def partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per input partition: clicks reduced to (user, date, ad, n).
+
+    Memory is bounded by the distinct keys of the partition, merged every
+    few Arrow batches.
+    """
+    frames: list[pd.DataFrame] = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        frames.append(pdf.groupby(KEYS, sort=False, dropna=False, as_index=False)
+                      .size().rename(columns={"size": "n"}))
+        if len(frames) >= _MERGE_EVERY:
+            frames = [_merge(frames)]
+    if frames:
+        out = _merge(frames)
+        out["n"] = out["n"].astype("int64")
+        yield out[["user_id", "date", "ad_id", "n"]]
+
+
+def _count_key(date, ad_id) -> str:
+    return json.dumps([str(date), ad_id])
+
+
+def gate_function(threshold: int):
+    """The per-user state update for ``applyInPandasWithState``."""
+
+    def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (user_id,) = key
+        banned, counts = False, {}
+        if state.exists:
+            banned, stored = state.get
+            counts = json.loads(stored) if stored else {}
+        frames = [p for p in pdfs if not p.empty]
+        if banned or not frames:
+            return
+        batch = _merge(frames)
+        banned_now = False
+        for date, ad_id, n in zip(batch["date"], batch["ad_id"], batch["n"]):
+            k = _count_key(date, ad_id)
+            counts[k] = counts.get(k, 0) + int(n)
+            banned_now = banned_now or counts[k] >= threshold
+        # Once banned, the counts are no longer needed: the ban is permanent.
+        state.update((banned_now, "{}" if banned_now else json.dumps(counts)))
+        yield pd.DataFrame({
+            "user_id": [user_id] * len(batch),
+            "date": batch["date"],
+            "ad_id": batch["ad_id"],
+            "admitted": batch["n"].astype("int64"),
+            "banned_now": [banned_now] * len(batch),
+        })
+
+    return update
+
+
+def gated_clicks(clicks: DataFrame, threshold: int) -> DataFrame:
+    """Admitted (user, date, ad) counts per micro-batch, with a new-ban flag.
+
+    ``clicks`` is a streaming DataFrame of decoded clicks.
+    """
+    partial = clicks.select(*KEYS).mapInPandas(partial_counts, PARTIAL_SCHEMA)
+    return partial.groupBy("user_id").applyInPandasWithState(
+        gate_function(threshold), GATE_OUTPUT_SCHEMA, GATE_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
