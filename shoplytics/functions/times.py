@@ -28,10 +28,15 @@ def parse_action_time(text: Column) -> Column:
 
 
 def floor_epoch_ms(ms: Column, step_ms: int) -> Column:
-    """Floor epoch milliseconds to a multiple of ``step_ms`` (also for negatives)."""
-    return F.floor(ms / F.lit(step_ms)).cast("long") * F.lit(step_ms)
+    """Floor epoch milliseconds to a multiple of ``step_ms``, exactly, also below zero."""
+    return ms - F.pmod(ms, F.lit(step_ms).cast("long"))
+
+
+def floor_div(ms: Column, step_ms: int) -> Column:
+    """``floor(ms / step_ms)`` in exact long arithmetic."""
+    return F.call_function("div", floor_epoch_ms(ms, step_ms), F.lit(step_ms).cast("long"))
 
 
 def date_of_epoch_ms(ms: Column) -> Column:
     """The UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.render import ranked_pairs_json
-from shoplytics.functions.times import floor_epoch_ms
+from shoplytics.functions.times import floor_div, floor_epoch_ms
 from shoplytics.operators.topk import top_k_per_group
 
 DEFAULT_THRESHOLD = 100
@@ -84,7 +84,7 @@ def click_buckets(clicks: DataFrame, bucket_seconds: int = 10) -> DataFrame:
 def _window_ends(start_ms: F.Column, first_offset_ms: int, last_offset_ms: int,
                  slide_ms: int) -> F.Column:
     """Multiples of ``slide_ms`` in [start + first_offset, start + last_offset]."""
-    lo = F.ceil((start_ms + F.lit(first_offset_ms)) / F.lit(slide_ms)).cast("long") * F.lit(slide_ms)
+    lo = -floor_epoch_ms(-(start_ms + F.lit(first_offset_ms)), slide_ms)
     hi = floor_epoch_ms(start_ms + F.lit(last_offset_ms), slide_ms)
     return F.when(lo <= hi, F.sequence(lo, hi, F.lit(slide_ms).cast("long")))
 
@@ -147,7 +147,7 @@ def gate_replay(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     batch_ms = batch_seconds * 1000
     per_batch = (clicks
                  .groupBy("user_id", "date", "ad_id",
-                          F.floor(F.col("arrival_ms") / F.lit(batch_ms)).cast("long").alias("batch"))
+                          floor_div(F.col("arrival_ms"), batch_ms).alias("batch"))
                  .agg(F.count(F.lit(1)).alias("n")))
     running = Window.partitionBy("user_id", "date", "ad_id").orderBy("batch").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplytics.functions.times import floor_div
+
 DEFAULT_CHUNK_MS = 3_600_000
 
 _PAIR_COLUMNS = ["session_id", "page_id", "ts_ms", "next_page", "next_ts_ms"]
 
 
 def _chunked(timed: DataFrame, chunk_ms: int) -> DataFrame:
-    return timed.withColumn("chunk", F.floor(F.col("ts_ms") / F.lit(chunk_ms)).cast("long"))
+    return timed.withColumn("chunk", floor_div(F.col("ts_ms"), chunk_ms))
 
 
 def _chunk_window() -> Window:

@@ -16,35 +16,36 @@ from shoplytics.functions.times import date_of_epoch_ms
 from shoplytics.sources.schemas import CLICK_COLUMNS
 
 FIELD_SEPARATOR = " "
-_INTEGER = r"^-?[0-9]{1,19}$"
+# A click line: an integer, then four non-empty fields, then optionally a
+# space and anything else.  Splitting on single spaces, a field is non-empty
+# exactly when it holds a character other than a space.
+_CLICK_LINE = r"(?s)^-?[0-9]{1,19}( [^ ]+){4}( .*)?$"
 # Largest epoch-ms value whose microseconds still fit a long.
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
-def _field(parts: Column, i: int) -> Column:
-    return F.get(parts, i)
-
-
 def with_decoded_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded click fields and an ``is_click`` flag to each record."""
-    parts = F.split(F.col(value_col), FIELD_SEPARATOR, -1)
-    first = _field(parts, 0)
-    ms = F.when(first.rlike(_INTEGER), first.try_cast("long"))
-    ms = F.when(ms.between(F.lit(-_MAX_EPOCH_MS), F.lit(_MAX_EPOCH_MS)), ms)
-    fields_ok = F.coalesce(F.size(parts) >= 5, F.lit(False))
-    for i in range(1, 5):
-        fields_ok = fields_ok & F.coalesce(_field(parts, i) != F.lit(""), F.lit(False))
-    is_click = F.col(value_col).isNotNull() & fields_ok & ms.isNotNull()
+    """Add the decoded click fields and an ``is_click`` flag to each record.
+
+    One regular expression checks the wire shape, and the line is split at
+    most six ways, so a very long trailing field is never split further.
+    Fields of rejects are meaningless; callers keep them only for clicks.
+    """
+    line = F.col(value_col)
+    first = F.substring_index(line, FIELD_SEPARATOR, 1).try_cast("long")
+    ms = F.when(first.between(F.lit(-_MAX_EPOCH_MS), F.lit(_MAX_EPOCH_MS)), first)
+    is_click = F.coalesce(line.rlike(_CLICK_LINE), F.lit(False)) & ms.isNotNull()
+    parts = F.split(line, FIELD_SEPARATOR, 6)
     return (records
-            .withColumn("_parts", parts)
-            .withColumn("epoch_ms", F.when(is_click, ms))
+            .withColumn("epoch_ms", ms)
             .withColumn("is_click", is_click)
+            .withColumn("_parts", parts)
             .withColumn("ts", F.timestamp_millis(F.col("epoch_ms")))
             .withColumn("date", date_of_epoch_ms(F.col("epoch_ms")))
-            .withColumn("area", F.when(is_click, _field(F.col("_parts"), 1)))
-            .withColumn("city", F.when(is_click, _field(F.col("_parts"), 2)))
-            .withColumn("user_id", F.when(is_click, _field(F.col("_parts"), 3)))
-            .withColumn("ad_id", F.when(is_click, _field(F.col("_parts"), 4)))
+            .withColumn("area", F.get(F.col("_parts"), 1))
+            .withColumn("city", F.get(F.col("_parts"), 2))
+            .withColumn("user_id", F.get(F.col("_parts"), 3))
+            .withColumn("ad_id", F.get(F.col("_parts"), 4))
             .drop("_parts"))
 
 
