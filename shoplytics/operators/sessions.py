@@ -49,9 +49,10 @@ def action_successors(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Dat
                      F.lead("page_id").over(_chunk_window()).alias("next_page"),
                      F.lead("ts_ms").over(_chunk_window()).alias("next_ts_ms")))
     inner = local.where(F.col("next_ts_ms").isNotNull()).select(*_PAIR_COLUMNS)
-    # One row per (session, chunk); it reuses the window's partitioning, so
-    # it needs no shuffle of its own, only a small one to line up chunks.
-    ends = (local.groupBy("session_id", "chunk")
+    # One row per (session, chunk): its first and last action.  It is
+    # aggregated from the input on the map side, so its shuffle is small; a
+    # long session contributes one row per chunk.
+    ends = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
             .agg(F.min(F.struct("ts_ms", "page_id")).alias("first"),
                  F.max(F.struct("ts_ms", "page_id")).alias("last")))
     cross = (ends
@@ -73,11 +74,16 @@ def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFra
     local = (_chunked(timed, chunk_ms)
              .select("session_id", "chunk", "page_id", "ts",
                      F.row_number().over(_chunk_window()).cast("long").alias("local_step")))
-    sizes = local.groupBy("session_id", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    # Chunk sizes are counted from the input with a map-side partial count,
+    # so their shuffle carries one row per (session, chunk) and task.
+    sizes = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
+             .agg(F.count(F.lit(1)).alias("n")))
     before = Window.partitionBy("session_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select("session_id", "chunk",
-                           F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long").alias("offset"))
+    offsets = (sizes
+               .select("session_id", "chunk",
+                       F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long").alias("offset"))
+               .repartition("session_id", "chunk"))
     return (local.join(offsets, ["session_id", "chunk"], "inner")
             .select("session_id", F.col("ts").alias("action_time"), "page_id",
                     (F.col("offset") + F.col("local_step")).alias("step")))
