@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ACTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 MS_PER_DAY = 86_400_000
 
@@ -19,12 +18,13 @@ def parse_action_time(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; anything else is null.
 
     The shape check rejects other separators, surrounding spaces and epoch
-    numbers; the strict parser rejects impossible dates such as Feb 30.
-    The text is read as UTC whatever the session zone, so differences
-    between two times never pick up a daylight-saving jump.
+    numbers; the cast rejects impossible dates and times such as Feb 30 or
+    hour 24.  A ``Z`` suffix reads the text as UTC whatever the session
+    zone, so differences between two times never pick up a daylight-saving
+    jump.  Spark's built-in string-to-timestamp cast is used rather than a
+    pattern formatter: it is several times cheaper per row.
     """
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(ACTION_TIME_FORMAT + "X"))
-    return F.when(strict_action_time_ok(text), parsed)
+    return F.when(strict_action_time_ok(text), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def floor_epoch_ms(ms: Column, step_ms: int) -> Column:
