@@ -1,11 +1,17 @@
-"""Keyed stores on Parquet, idempotent per batch id.
+"""Keyed stores on Parquet, idempotent per batch id, with periodic snapshots.
 
 They take the place of an external key-value store: a set (the
 blacklist), counters (running click totals) and replaceable values (each
 day and area's top-ads list).  Each batch writes its own ``batch_id``
 partition in overwrite mode, so a redelivered batch replaces its earlier
-copy instead of adding to it; reads resolve the current state from all
-batches.  Batch ids are scoped by the store's folder, one per query.
+copy instead of adding to it.  Batch ids are scoped by the store's folder,
+one per query.
+
+Reading the state means resolving every batch written so far.  So that a
+long-running stream does not re-read its whole history each batch,
+``compact(b)`` writes the resolved state as of batch ``b`` as a snapshot;
+reads then take the latest snapshot at or before the batch they need plus
+only the later batch partitions, which partition pruning keeps small.
 """
 
 from __future__ import annotations
@@ -19,10 +25,11 @@ from pyspark.sql import types as T
 from shoplytics.sinks.tables import ensure_table, read_partitioned, replace_partitions
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "upto"
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+def _with(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(n, T.LongType()) for n in names])
 
 
 class _BatchStore:
@@ -30,19 +37,64 @@ class _BatchStore:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.stored_schema = _with_batch(schema)
-        ensure_table(spark, path, self.stored_schema, [BATCH_COLUMN])
-
-    def _raw(self) -> DataFrame:
-        return read_partitioned(self.spark, self.path, self.stored_schema)
+        self.stored_schema = _with(schema, BATCH_COLUMN)
+        self.snapshot_schema = _with(schema, BATCH_COLUMN, SNAPSHOT_COLUMN)
+        self.batches_path = f"{path}/batches"
+        self.snapshots_path = f"{path}/snapshots"
+        ensure_table(spark, self.batches_path, self.stored_schema, [BATCH_COLUMN])
+        ensure_table(spark, self.snapshots_path, self.snapshot_schema, [SNAPSHOT_COLUMN])
+        self._snapshots = sorted(
+            r[SNAPSHOT_COLUMN] for r in
+            read_partitioned(spark, self.snapshots_path, self.snapshot_schema)
+            .select(SNAPSHOT_COLUMN).distinct().collect())
+
+    # -- reading
+
+    def _batches(self, after: int | None, upto: int | None) -> DataFrame:
+        df = read_partitioned(self.spark, self.batches_path, self.stored_schema)
+        if after is not None:
+            df = df.where(F.col(BATCH_COLUMN) > F.lit(int(after)))
+        if upto is not None:
+            df = df.where(F.col(BATCH_COLUMN) <= F.lit(int(upto)))
+        return df
+
+    def _base(self, upto: int | None, strictly_before: int | None = None) -> int | None:
+        """The latest snapshot usable for a read up to ``upto``."""
+        usable = [s for s in self._snapshots
+                  if (upto is None or s <= upto) and (strictly_before is None or s < strictly_before)]
+        return usable[-1] if usable else None
+
+    def _rows_upto(self, upto: int | None, strictly_before: int | None = None) -> DataFrame:
+        """Snapshot rows plus later batch rows, all in the stored schema."""
+        base = self._base(upto, strictly_before)
+        rows = self._batches(base, upto)
+        if base is None:
+            return rows
+        snap = (read_partitioned(self.spark, self.snapshots_path, self.snapshot_schema)
+                .where(F.col(SNAPSHOT_COLUMN) == F.lit(int(base)))
+                .select(*self.stored_schema.fieldNames()))
+        return snap.unionByName(rows)
+
+    def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
+        raise NotImplementedError
+
+    # -- writing
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(*self.schema.fieldNames()).withColumn(
             BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-        replace_partitions(rows, self.path, [BATCH_COLUMN])
+        replace_partitions(rows, self.batches_path, [BATCH_COLUMN])
+
+    def compact(self, upto: int) -> None:
+        """Write the state as of batch ``upto`` as a snapshot; safe to repeat."""
+        state = self._resolve(self._rows_upto(upto, strictly_before=upto), upto)
+        replace_partitions(state.withColumn(SNAPSHOT_COLUMN, F.lit(int(upto)).cast("long")),
+                           self.snapshots_path, [SNAPSHOT_COLUMN])
+        self._snapshots = sorted(set(self._snapshots) | {int(upto)})
 
-    def _before(self, batch_id: int) -> DataFrame:
-        return self._raw().where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
+    def maybe_compact(self, batch_id: int, every: int | None) -> None:
+        if every and batch_id % every == 0:
+            self.compact(batch_id)
 
 
 class SetStore(_BatchStore):
@@ -57,21 +109,27 @@ class SetStore(_BatchStore):
         super().__init__(spark, path, member_schema)
         self.keys = member_schema.fieldNames()
 
+    def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
+        return rows.select(*self.keys).distinct().withColumn(BATCH_COLUMN, F.lit(int(as_of)).cast("long"))
+
     def add(self, members: DataFrame, batch_id: int) -> None:
         new = (members.select(*self.keys).distinct()
-               .join(self._before(batch_id).select(*self.keys), self.keys, "left_anti"))
+               .join(self.members_before(batch_id), self.keys, "left_anti"))
         self._write(new, batch_id)
 
-    def members(self) -> DataFrame:
-        return self._raw().select(*self.keys).distinct()
-
-    def stored(self) -> DataFrame:
-        """The stored rows as they are; each member appears once."""
-        return self._raw().select(*self.keys)
+    def members_upto(self, batch_id: int | None) -> DataFrame:
+        return self._rows_upto(batch_id).select(*self.keys)
 
     def members_before(self, batch_id: int) -> DataFrame:
         """The set as it stood before ``batch_id``; a retry sees the same set."""
-        return self._before(batch_id).select(*self.keys)
+        return self.members_upto(int(batch_id) - 1)
+
+    def members(self) -> DataFrame:
+        return self.members_upto(None).distinct()
+
+    def stored(self) -> DataFrame:
+        """The rows the batches stored, as they are; each member appears once."""
+        return self._batches(None, None).select(*self.keys)
 
 
 class CounterStore(_BatchStore):
@@ -84,23 +142,24 @@ class CounterStore(_BatchStore):
         self.keys = key_schema.fieldNames()
         self.value = value_column
 
-    def add(self, deltas: DataFrame, batch_id: int) -> None:
-        summed = deltas.groupBy(*self.keys).agg(F.sum(self.value).cast("long").alias(self.value))
-        self._write(summed, batch_id)
+    def _sum(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.sum(self.value).cast("long").alias(self.value))
 
-    def totals(self) -> DataFrame:
-        return (self._raw().groupBy(*self.keys)
-                .agg(F.sum(self.value).cast("long").alias(self.value)))
+    def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
+        return self._sum(rows).withColumn(BATCH_COLUMN, F.lit(int(as_of)).cast("long"))
 
-    def totals_upto(self, batch_id: int) -> DataFrame:
+    def add(self, deltas: DataFrame, batch_id: int) -> None:
+        self._write(self._sum(deltas), batch_id)
+
+    def totals_upto(self, batch_id: int | None) -> DataFrame:
         """Totals including batch ``batch_id`` and none after it."""
-        return (self._raw().where(F.col(BATCH_COLUMN) <= F.lit(int(batch_id)))
-                .groupBy(*self.keys)
-                .agg(F.sum(self.value).cast("long").alias(self.value)))
+        return self._sum(self._rows_upto(batch_id))
 
     def totals_before(self, batch_id: int) -> DataFrame:
-        return (self._before(batch_id).groupBy(*self.keys)
-                .agg(F.sum(self.value).cast("long").alias(self.value)))
+        return self.totals_upto(int(batch_id) - 1)
+
+    def totals(self) -> DataFrame:
+        return self.totals_upto(None)
 
 
 class ValueStore(_BatchStore):
@@ -115,26 +174,32 @@ class ValueStore(_BatchStore):
         super().__init__(spark, path, schema)
         self.keys = list(key_columns)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, BATCH_COLUMN), BATCH_COLUMN).alias("_value"))
+        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_value.{c}").alias(c)
+                               for c in self.stored_schema.fieldNames()])
+
+    def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
+        return self._latest(rows)
+
     def put(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, batch_id)
 
     def current(self, upto_batch: int | None = None) -> DataFrame:
         """Each key's latest value, optionally as of batch ``upto_batch``."""
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        raw = self._raw()
-        if upto_batch is not None:
-            raw = raw.where(F.col(BATCH_COLUMN) <= F.lit(int(upto_batch)))
-        latest = (raw.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_value")))
-        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_value.{c}").alias(c)
-                               for c in self.schema.fieldNames()])
+        return self._latest(self._rows_upto(upto_batch)).select(*self.schema.fieldNames())
 
 
 class LogStore(_BatchStore):
     """Rows appended per batch id; a replayed batch id replaces its rows."""
 
+    def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
+        return rows
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, batch_id)
 
     def rows(self) -> DataFrame:
-        return self._raw().select(*self.schema.fieldNames())
+        return self._batches(None, None).select(*self.schema.fieldNames())

@@ -95,11 +95,13 @@ def start_decode(records: DataFrame, stores: DecodeStores, checkpoint: str,
 
 
 def start_click_counts(records: DataFrame, totals: CounterStore, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       compact_every: int | None = None) -> StreamingQuery:
     """Add each batch's (date, area, city, ad) counts to the stored totals."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         add_click_counts(totals, batch, batch_id)
+        totals.maybe_compact(batch_id, compact_every)
 
     return _start(_clicks(records), "ad_click_counts", checkpoint, trigger, "append", write)
 
@@ -109,7 +111,8 @@ def click_count_store(spark: SparkSession, folder: str) -> CounterStore:
 
 
 def start_user_daily_counts(records: DataFrame, store: ValueStore, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None,
+                            compact_every: int | None = None) -> StreamingQuery:
     """Per (date, ad, user) counts held in checkpointed streaming state, never expired.
 
     Update mode emits the keys a batch changed; their new counts replace
@@ -120,6 +123,7 @@ def start_user_daily_counts(records: DataFrame, store: ValueStore, checkpoint: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.put(batch, batch_id)
+        store.maybe_compact(batch_id, compact_every)
 
     return _start(counts, "ad_user_daily_counts", checkpoint, trigger, "update", write)
 
@@ -143,7 +147,8 @@ class TopAdsStores:
 
 
 def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k: int = 3,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None,
+                  compact_every: int | None = None) -> StreamingQuery:
     """Keep each (date, area)'s top ``k`` ads current from running counts.
 
     Streaming state holds the counts; each batch's changed counts are
@@ -158,6 +163,8 @@ def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k:
         touched = batch.select("date", "area").distinct()
         full = stores.counts.current(batch_id).join(touched, ["date", "area"], "left_semi")
         stores.top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
+        stores.counts.maybe_compact(batch_id, compact_every)
+        stores.top.maybe_compact(batch_id, compact_every)
 
     return _start(counts, "area_top3_ads", checkpoint, trigger, "update", write)
 
@@ -167,7 +174,8 @@ def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k:
 
 def start_click_trend(records: DataFrame, store: ValueStore, checkpoint: str,
                       window_seconds: int = 60, slide_seconds: int = 10, bucket_seconds: int = 10,
-                      trigger: dict | None = None, show: bool = False) -> StreamingQuery:
+                      trigger: dict | None = None, show: bool = False,
+                      compact_every: int | None = None) -> StreamingQuery:
     """Sliding-window click trend by event time, refreshed every batch.
 
     No watermark: a late click updates its own old windows.  Each batch's
@@ -190,6 +198,7 @@ def start_click_trend(records: DataFrame, store: ValueStore, checkpoint: str,
         if show:
             ordered.show(truncate=False)
         store.put(ordered, batch_id)
+        store.maybe_compact(batch_id, compact_every)
 
     return _start(counts, "ad_click_trend", checkpoint, trigger, "update", write)
 
@@ -216,7 +225,8 @@ class GateStores:
 
 def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str,
                          threshold: int = ads.DEFAULT_THRESHOLD,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
+                         trigger: dict | None = None,
+                         compact_every: int | None = None) -> list[StreamingQuery]:
     """The fraud gate with its counts and bans in checkpointed job state.
 
     Starts two queries: rejects to the quarantine table, and the gate,
@@ -234,6 +244,8 @@ def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str
             stores.blacklist.add(batch.where("banned_now").select("user_id"), batch_id)
         finally:
             batch.unpersist()
+        stores.admitted.maybe_compact(batch_id, compact_every)
+        stores.blacklist.maybe_compact(batch_id, compact_every)
 
     rejects = _start(records, "ad_log_rejects", f"{checkpoint}/rejects", trigger, "append",
                      write_rejects)
@@ -255,7 +267,8 @@ class StoredGateStores:
 
 def start_stored_blacklist_gate(records: DataFrame, stores: StoredGateStores, checkpoint: str,
                                 threshold: int = ads.DEFAULT_THRESHOLD,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None,
+                                compact_every: int | None = None) -> StreamingQuery:
     """The fraud gate with counts and blacklist in external keyed tables.
 
     Each batch reads the blacklist as stored by earlier batch ids (so a
@@ -275,6 +288,8 @@ def start_stored_blacklist_gate(records: DataFrame, stores: StoredGateStores, ch
                                                           "left_semi")
         stores.blacklist.add(totals.where(F.col("click_count") >= F.lit(threshold))
                              .select("user_id"), batch_id)
+        stores.counts.maybe_compact(batch_id, compact_every)
+        stores.blacklist.maybe_compact(batch_id, compact_every)
 
     return _start(_clicks(records), "ad_blacklist_store", checkpoint, trigger, "append", write)
 

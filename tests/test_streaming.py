@@ -41,7 +41,7 @@ def test_blacklist_gate_in_job_state(spark, work):
     _write_batches(spark, f"{work}/in", [0, 1, 2])
     stores = jobs.GateStores.at(spark, f"{work}/store")
     jobs.run_until_idle(jobs.start_blacklist_gate(_stream(spark, f"{work}/in"), stores,
-                                                  f"{work}/cp", 3, ONCE))
+                                                  f"{work}/cp", 3, ONCE, compact_every=2))
     assert {r.user_id for r in stores.blacklist.members().collect()} == {"u1"}
     admitted = {tuple(r) for r in stores.admitted.totals().collect()}
     assert admitted == {(JAN1, "a1", "u1", 4), (JAN1, "a2", "u2", 2), (JAN1, "a3", "u2", 1),
@@ -53,7 +53,7 @@ def test_blacklist_gate_in_stores_survives_restart(spark, work):
     _write_batches(spark, f"{work}/in", [0, 1])
     stores = jobs.StoredGateStores.at(spark, f"{work}/store")
     jobs.run_until_idle([jobs.start_stored_blacklist_gate(_stream(spark, f"{work}/in"), stores,
-                                                          f"{work}/cp", 3, ONCE)])
+                                                          f"{work}/cp", 3, ONCE, compact_every=1)])
     _write_batches(spark, f"{work}/in", [2])
     jobs.run_until_idle([jobs.start_stored_blacklist_gate(_stream(spark, f"{work}/in"), stores,
                                                           f"{work}/cp", 3, ONCE)])
@@ -89,7 +89,8 @@ def test_top_ads_trend_and_user_counts_equal_batch(spark, work):
     top = jobs.TopAdsStores.at(spark, f"{work}/top")
     trend = jobs.trend_store(spark, f"{work}/trend")
     users = jobs.user_count_store(spark, f"{work}/users")
-    qs = [jobs.start_top_ads(_stream(spark, f"{work}/in"), top, f"{work}/cp-top", 3, ONCE),
+    qs = [jobs.start_top_ads(_stream(spark, f"{work}/in"), top, f"{work}/cp-top", 3, ONCE,
+                             compact_every=1),
           jobs.start_click_trend(_stream(spark, f"{work}/in"), trend, f"{work}/cp-trend",
                                  trigger=ONCE),
           jobs.start_user_daily_counts(_stream(spark, f"{work}/in"), users, f"{work}/cp-users",
