@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL, run by DuckDB over the same tables."""
+"""Each batch job equals its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     job = getattr(batch, name)
     df = job(spark, sf001)
     expected = duck(sf001, (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
@@ -22,7 +22,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
     job = getattr(batch, name)
     df = job(spark, odd)
     expected = duck(odd, (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
