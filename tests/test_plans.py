@@ -60,3 +60,32 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def _zone_free(df):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.TimestampType):
+            cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
+@pytest.mark.parametrize("name", ["action_next_gaps", "page_avg_dwell_time", "ad_click_counts",
+                                  "ad_click_trend", "ad_clicks_blocked", "typed_user_actions",
+                                  "daily_hot_category_top10"])
+def test_results_do_not_depend_on_session_zone(spark, sf0001, name):
+    job = getattr(batch, name)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = sorted(map(repr, _zone_free(job(spark, sf0001)).collect()))
+        # A zone with a daylight-saving jump inside the data's dates.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        b = sorted(map(repr, _zone_free(job(spark, sf0001)).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert a == b
