@@ -83,7 +83,11 @@ def _count_key(date, ad_id) -> str:
 
 
 def gate_function(threshold: int):
-    """The per-user state update for ``applyInPandasWithState``."""
+    """The per-user state update for ``applyInPandasWithState``.
+
+    A group holds one user's pre-aggregated rows of one micro-batch, a few
+    per (date, ad), so plain dictionaries beat pandas grouping here.
+    """
 
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
@@ -91,23 +95,26 @@ def gate_function(threshold: int):
         if state.exists:
             banned, stored = state.get
             counts = json.loads(stored) if stored else {}
-        frames = [p for p in pdfs if not p.empty]
-        if banned or not frames:
+        batch: dict = {}
+        for pdf in pdfs:
+            for date, ad_id, n in zip(pdf["date"], pdf["ad_id"], pdf["n"]):
+                batch[(date, ad_id)] = batch.get((date, ad_id), 0) + int(n)
+        if banned or not batch:
             return
-        batch = _merge(frames)
         banned_now = False
-        for date, ad_id, n in zip(batch["date"], batch["ad_id"], batch["n"]):
+        for (date, ad_id), n in batch.items():
             k = _count_key(date, ad_id)
-            counts[k] = counts.get(k, 0) + int(n)
+            counts[k] = counts.get(k, 0) + n
             banned_now = banned_now or counts[k] >= threshold
         # Once banned, the counts are no longer needed: the ban is permanent.
         state.update((banned_now, "{}" if banned_now else json.dumps(counts)))
+        keys = list(batch)
         yield pd.DataFrame({
-            "user_id": [user_id] * len(batch),
-            "date": batch["date"],
-            "ad_id": batch["ad_id"],
-            "admitted": batch["n"].astype("int64"),
-            "banned_now": [banned_now] * len(batch),
+            "user_id": [user_id] * len(keys),
+            "date": [d for d, _ in keys],
+            "ad_id": [a for _, a in keys],
+            "admitted": pd.array([batch[k] for k in keys], dtype="int64"),
+            "banned_now": [banned_now] * len(keys),
         })
 
     return update
