@@ -19,7 +19,9 @@ from shoplytics.session import build_session
 
 def _jobs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(batch, inspect.isfunction)
-            if not name.startswith("_") and fn.__module__ == batch.__name__}
+            if not name.startswith("_") and fn.__module__ == batch.__name__
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+            and "out" not in inspect.signature(fn).parameters}
 
 
 def main(argv=None) -> None:
@@ -34,6 +36,10 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
+    if args.job == "typed_user_actions" and args.out:
+        rejects = batch.typed_user_actions_with_rejects(spark, args.data, args.out)
+        print(f"typed actions written to {args.out}; rejects (invalid action_time): {rejects}")
+        return
     fn = jobs[args.job]
     kwargs = {}
     if args.params and "params" in inspect.signature(fn).parameters:

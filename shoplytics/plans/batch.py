@@ -57,6 +57,16 @@ def typed_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     return typed
 
 
+def typed_user_actions_with_rejects(spark: SparkSession, folder: str, out: str) -> int:
+    """Write the typed log to ``out`` and return the number of invalid action times.
+
+    The rejects are counted while the rows are written, in the same pass.
+    """
+    typed, observation = typed_actions_with_rejects(read_actions(spark, folder))
+    typed.write.mode("errorifexists").parquet(out)
+    return int(observation.get["rejects"])
+
+
 def action_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Each action's kind by the ranking precedence: click, order, pay or null."""
     return categories.action_kinds(read_actions(spark, folder))

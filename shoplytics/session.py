@@ -18,7 +18,8 @@ def build_session(app_name: str = "shoplytics", master: str | None = None,
     Adaptive execution re-plans joins and coalesces or splits shuffle
     partitions at run time; the session zone is UTC because every time in
     the data is UTC.  Each job also computes zone-independent epoch values,
-    so results do not depend on this setting.
+    so results do not depend on this setting.  Streaming state lives in
+    RocksDB, which keeps large state off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +29,8 @@ def build_session(app_name: str = "shoplytics", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

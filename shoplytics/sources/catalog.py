@@ -44,10 +44,15 @@ def scan_action_table(spark: SparkSession, database: str, table: str = "user_vis
     """Select ``database`` and read its action table bound to the 13 declared columns.
 
     Columns bind by name; extra columns are ignored and a missing one fails
-    the analysis.
+    the analysis.  The table is resolved while the database is current; the
+    session's current database is restored afterwards.
     """
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    return bind(spark.table(_quote(table)), ACTION_SCHEMA)
+    try:
+        return bind(spark.table(_quote(table)), ACTION_SCHEMA)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def read_back_actions(spark: SparkSession, database: str, table: str = "user_visit_action") -> DataFrame:

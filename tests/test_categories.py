@@ -47,3 +47,15 @@ def test_date_range_bounds_are_inclusive_and_open_when_blank(spark):
     assert in_date_range(acts, "2019-01-02", "2019-01-02").count() == 2
     assert in_date_range(acts, None, " ").count() == 10
     assert in_date_range(acts, "", "2019-01-01").count() == 8
+
+
+def test_typed_binding_counts_rejects_in_the_same_pass(spark, tmp_path):
+    from shoplytics.sources.actions import typed_actions_with_rejects
+    rows = fixtures.ACTION_ROWS + [("s9", 1, "2019-02-30 10:00:00", -1, None, None),
+                                   ("s9", 1, None, -1, None, None)]
+    typed, observation = typed_actions_with_rejects(fixtures.actions(spark, rows))
+    got = typed.collect()
+    assert len(got) == 12 and sum(r.action_time is None for r in got) == 2
+    assert observation.get["rejects"] == 2
+    lists = {r.pay_category_ids and tuple(r.pay_category_ids) for r in got}
+    assert ("1", "2") in lists and ("4",) in lists
