@@ -38,11 +38,14 @@ def read_ad_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("value").cast("string").alias("value"))
 
 
-def read_ad_record_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_ad_record_files(spark: SparkSession, folder: str,
+                         max_files_per_trigger: int | None = 1) -> DataFrame:
     """Read topic records from Parquet files as they land in ``folder``.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
+    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch,
+    or all new files at once when it is None.
     """
-    return (spark.readStream.schema(AD_RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(folder))
+    reader = spark.readStream.schema(AD_RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
