@@ -14,6 +14,7 @@ rather than every click.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import sys
 from collections.abc import Iterator
@@ -82,11 +83,19 @@ def _count_key(date, ad_id) -> str:
     return json.dumps([str(date), ad_id])
 
 
-def gate_function(threshold: int):
+def _recent(counts: dict, retention_days: int) -> dict:
+    days = {k: dt.date.fromisoformat(json.loads(k)[0]) for k in counts}
+    newest = max(days.values())
+    return {k: n for k, n in counts.items() if (newest - days[k]).days < retention_days}
+
+
+def gate_function(threshold: int, retention_days: int | None = None):
     """The per-user state update for ``applyInPandasWithState``.
 
     A group holds one user's pre-aggregated rows of one micro-batch, a few
-    per (date, ad), so plain dictionaries beat pandas grouping here.
+    per (date, ad), so plain dictionaries beat pandas grouping here.  With
+    ``retention_days``, counts of days that many days before the user's
+    latest day are dropped from the state; bans are never dropped.
     """
 
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -106,6 +115,8 @@ def gate_function(threshold: int):
             k = _count_key(date, ad_id)
             counts[k] = counts.get(k, 0) + n
             banned_now = banned_now or counts[k] >= threshold
+        if retention_days is not None and not banned_now:
+            counts = _recent(counts, retention_days)
         # Once banned, the counts are no longer needed: the ban is permanent.
         state.update((banned_now, "{}" if banned_now else json.dumps(counts)))
         keys = list(batch)
@@ -120,12 +131,12 @@ def gate_function(threshold: int):
     return update
 
 
-def gated_clicks(clicks: DataFrame, threshold: int) -> DataFrame:
+def gated_clicks(clicks: DataFrame, threshold: int, retention_days: int | None = None) -> DataFrame:
     """Admitted (user, date, ad) counts per micro-batch, with a new-ban flag.
 
     ``clicks`` is a streaming DataFrame of decoded clicks.
     """
     partial = clicks.select(*KEYS).mapInPandas(partial_counts, PARTIAL_SCHEMA)
     return partial.groupBy("user_id").applyInPandasWithState(
-        gate_function(threshold), GATE_OUTPUT_SCHEMA, GATE_STATE_SCHEMA, "append",
+        gate_function(threshold, retention_days), GATE_OUTPUT_SCHEMA, GATE_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)

@@ -255,11 +255,13 @@ class GateStores:
 def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str,
                          threshold: int = ads.DEFAULT_THRESHOLD,
                          trigger: dict | None = None,
-                         compact_every: int | None = None) -> list[StreamingQuery]:
+                         compact_every: int | None = None,
+                         retention_days: int | None = None) -> list[StreamingQuery]:
     """The fraud gate with its counts and bans in checkpointed job state.
 
     Starts two queries: rejects to the quarantine table, and the gate,
     whose admitted counts and new bans go to their stores per batch id.
+    ``retention_days`` lets the state forget old days' counts (never bans).
     """
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
@@ -278,7 +280,7 @@ def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str
 
     rejects = _start(records, "ad_log_rejects", f"{checkpoint}/rejects", trigger, "append",
                      write_rejects)
-    gate = _start(gated_clicks(_clicks(records), threshold), "ad_blacklist", f"{checkpoint}/gate",
+    gate = _start(gated_clicks(_clicks(records), threshold, retention_days), "ad_blacklist", f"{checkpoint}/gate",
                   trigger, "append", write_gate)
     return [rejects, gate]
 
