@@ -33,16 +33,22 @@ def _with(schema: T.StructType, *names: str) -> T.StructType:
 
 
 class _BatchStore:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_cols: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        # Extra partition columns (such as the day) let a read joined to a
+        # batch's keys skip the partitions the batch does not touch.
+        self.partition_cols = list(partition_cols)
         self.stored_schema = _with(schema, BATCH_COLUMN)
         self.snapshot_schema = _with(schema, BATCH_COLUMN, SNAPSHOT_COLUMN)
         self.batches_path = f"{path}/batches"
         self.snapshots_path = f"{path}/snapshots"
-        ensure_table(spark, self.batches_path, self.stored_schema, [BATCH_COLUMN])
-        ensure_table(spark, self.snapshots_path, self.snapshot_schema, [SNAPSHOT_COLUMN])
+        ensure_table(spark, self.batches_path, self.stored_schema,
+                     [BATCH_COLUMN, *self.partition_cols])
+        ensure_table(spark, self.snapshots_path, self.snapshot_schema,
+                     [SNAPSHOT_COLUMN, *self.partition_cols])
         self._snapshots = sorted(
             r[SNAPSHOT_COLUMN] for r in
             read_partitioned(spark, self.snapshots_path, self.snapshot_schema)
@@ -50,8 +56,14 @@ class _BatchStore:
 
     # -- reading
 
-    def _batches(self, after: int | None, upto: int | None) -> DataFrame:
-        df = read_partitioned(self.spark, self.batches_path, self.stored_schema)
+    def _only(self, df: DataFrame, only: dict | None) -> DataFrame:
+        """Keep rows whose partition columns take the given values (pruned at listing)."""
+        for col, values in (only or {}).items():
+            df = df.where(F.col(col).isin(list(values)))
+        return df
+
+    def _batches(self, after: int | None, upto: int | None, only: dict | None = None) -> DataFrame:
+        df = self._only(read_partitioned(self.spark, self.batches_path, self.stored_schema), only)
         if after is not None:
             df = df.where(F.col(BATCH_COLUMN) > F.lit(int(after)))
         if upto is not None:
@@ -64,13 +76,15 @@ class _BatchStore:
                   if (upto is None or s <= upto) and (strictly_before is None or s < strictly_before)]
         return usable[-1] if usable else None
 
-    def _rows_upto(self, upto: int | None, strictly_before: int | None = None) -> DataFrame:
+    def _rows_upto(self, upto: int | None, strictly_before: int | None = None,
+                   only: dict | None = None) -> DataFrame:
         """Snapshot rows plus later batch rows, all in the stored schema."""
         base = self._base(upto, strictly_before)
-        rows = self._batches(base, upto)
+        rows = self._batches(base, upto, only)
         if base is None:
             return rows
-        snap = (read_partitioned(self.spark, self.snapshots_path, self.snapshot_schema)
+        snap = (self._only(read_partitioned(self.spark, self.snapshots_path, self.snapshot_schema),
+                           only)
                 .where(F.col(SNAPSHOT_COLUMN) == F.lit(int(base)))
                 .select(*self.stored_schema.fieldNames()))
         return snap.unionByName(rows)
@@ -83,13 +97,13 @@ class _BatchStore:
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(*self.schema.fieldNames()).withColumn(
             BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-        replace_partitions(rows, self.batches_path, [BATCH_COLUMN])
+        replace_partitions(rows, self.batches_path, [BATCH_COLUMN, *self.partition_cols])
 
     def compact(self, upto: int) -> None:
         """Write the state as of batch ``upto`` as a snapshot; safe to repeat."""
         state = self._resolve(self._rows_upto(upto, strictly_before=upto), upto)
         replace_partitions(state.withColumn(SNAPSHOT_COLUMN, F.lit(int(upto)).cast("long")),
-                           self.snapshots_path, [SNAPSHOT_COLUMN])
+                           self.snapshots_path, [SNAPSHOT_COLUMN, *self.partition_cols])
         self._snapshots = sorted(set(self._snapshots) | {int(upto)})
 
     def maybe_compact(self, batch_id: int, every: int | None) -> None:
@@ -136,9 +150,9 @@ class CounterStore(_BatchStore):
     """Counters per key: each batch stores its deltas, totals are their sums."""
 
     def __init__(self, spark: SparkSession, path: str, key_schema: T.StructType,
-                 value_column: str = "click_count"):
+                 value_column: str = "click_count", partition_cols: Sequence[str] = ()):
         schema = T.StructType(list(key_schema.fields) + [T.StructField(value_column, T.LongType())])
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_cols)
         self.keys = key_schema.fieldNames()
         self.value = value_column
 
@@ -151,9 +165,13 @@ class CounterStore(_BatchStore):
     def add(self, deltas: DataFrame, batch_id: int) -> None:
         self._write(self._sum(deltas), batch_id)
 
-    def totals_upto(self, batch_id: int | None) -> DataFrame:
-        """Totals including batch ``batch_id`` and none after it."""
-        return self._sum(self._rows_upto(batch_id))
+    def totals_upto(self, batch_id: int | None, only: dict | None = None) -> DataFrame:
+        """Totals including batch ``batch_id`` and none after it.
+
+        ``only`` maps partition columns to the values to read, such as the
+        days a batch touched, so the other partitions are never listed.
+        """
+        return self._sum(self._rows_upto(batch_id, only=only))
 
     def totals_before(self, batch_id: int) -> DataFrame:
         return self.totals_upto(int(batch_id) - 1)
@@ -170,8 +188,8 @@ class ValueStore(_BatchStore):
     """
 
     def __init__(self, spark: SparkSession, path: str, key_columns: Sequence[str],
-                 schema: T.StructType):
-        super().__init__(spark, path, schema)
+                 schema: T.StructType, partition_cols: Sequence[str] = ()):
+        super().__init__(spark, path, schema, partition_cols)
         self.keys = list(key_columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -187,9 +205,12 @@ class ValueStore(_BatchStore):
     def put(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, batch_id)
 
-    def current(self, upto_batch: int | None = None) -> DataFrame:
-        """Each key's latest value, optionally as of batch ``upto_batch``."""
-        return self._latest(self._rows_upto(upto_batch)).select(*self.schema.fieldNames())
+    def current(self, upto_batch: int | None = None, only: dict | None = None) -> DataFrame:
+        """Each key's latest value, optionally as of batch ``upto_batch``.
+
+        ``only`` restricts the read to partition values, as in ``CounterStore``.
+        """
+        return self._latest(self._rows_upto(upto_batch, only=only)).select(*self.schema.fieldNames())
 
 
 class LogStore(_BatchStore):

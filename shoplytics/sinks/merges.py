@@ -22,11 +22,13 @@ def upsert_top_ads(counts: CounterStore, top: ValueStore, clicks: DataFrame, bat
     up to this batch, and its stored list replaced; untouched keys keep
     their stored lists.
     """
-    deltas = ads.area_ad_daily_counts(clicks)
+    deltas = ads.area_ad_daily_counts(clicks).persist()
     counts.add(deltas, batch_id)
     touched = deltas.select("date", "area").distinct()
-    full = counts.totals_upto(batch_id).join(touched, ["date", "area"], "left_semi")
+    only = {"date": [r["date"] for r in touched.select("date").distinct().collect()]}
+    full = counts.totals_upto(batch_id, only=only).join(touched, ["date", "area"], "left_semi")
     top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
+    deltas.unpersist()
 
 
 def merge_members(blacklist: SetStore, members: DataFrame, batch_id: int) -> None:

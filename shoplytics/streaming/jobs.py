@@ -60,6 +60,11 @@ def _clicks(records: DataFrame, *keep: str) -> DataFrame:
     return ad_log.click_rows(records, *keep)
 
 
+def touched_days(keys: DataFrame) -> list:
+    """The distinct days among a micro-batch's keys: a handful, read to prune store scans."""
+    return [r["date"] for r in keys.select("date").distinct().collect()]
+
+
 # ------------------------------------------------------------ decoding
 
 
@@ -163,7 +168,8 @@ class TopAdsStores:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "TopAdsStores":
-        return cls(ValueStore(spark, f"{folder}/counts", ["date", "area", "ad_id"], AREA_COUNT_ROWS),
+        return cls(ValueStore(spark, f"{folder}/counts", ["date", "area", "ad_id"], AREA_COUNT_ROWS,
+                              partition_cols=["date"]),
                    ValueStore(spark, f"{folder}/top", ["date", "area"], TOP_ADS_ROWS))
 
 
@@ -184,10 +190,14 @@ def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k:
         "date", "area", "ad_id", "click_count")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         stores.counts.put(batch, batch_id)
         touched = batch.select("date", "area").distinct()
-        full = stores.counts.current(batch_id).join(touched, ["date", "area"], "left_semi")
+        days = touched_days(touched)
+        full = (stores.counts.current(batch_id, only={"date": days})
+                .join(touched, ["date", "area"], "left_semi"))
         stores.top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
+        batch.unpersist()
         stores.counts.maybe_compact(batch_id, compact_every)
         stores.top.maybe_compact(batch_id, compact_every)
 
@@ -293,7 +303,8 @@ class StoredGateStores:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "StoredGateStores":
         return cls(SetStore(spark, f"{folder}/blacklist", MEMBER),
-                   CounterStore(spark, f"{folder}/counts", USER_COUNT_KEYS))
+                   CounterStore(spark, f"{folder}/counts", USER_COUNT_KEYS,
+                                partition_cols=["date"]))
 
 
 def start_stored_blacklist_gate(records: DataFrame, stores: StoredGateStores, checkpoint: str,
@@ -312,13 +323,15 @@ def start_stored_blacklist_gate(records: DataFrame, stores: StoredGateStores, ch
         gate = stores.blacklist.members_before(batch_id)
         admitted = batch.join(gate, "user_id", "left_anti")
         deltas = admitted.groupBy("date", "ad_id", "user_id").agg(
-            F.count(F.lit(1)).alias("click_count"))
+            F.count(F.lit(1)).alias("click_count")).persist()
         stores.counts.add(deltas, batch_id)
         touched = deltas.select("date", "ad_id", "user_id")
-        totals = stores.counts.totals_upto(batch_id).join(touched, ["date", "ad_id", "user_id"],
-                                                          "left_semi")
+        days = touched_days(touched)
+        totals = (stores.counts.totals_upto(batch_id, only={"date": days})
+                  .join(touched, ["date", "ad_id", "user_id"], "left_semi"))
         stores.blacklist.add(totals.where(F.col("click_count") >= F.lit(threshold))
                              .select("user_id"), batch_id)
+        deltas.unpersist()
         stores.counts.maybe_compact(batch_id, compact_every)
         stores.blacklist.maybe_compact(batch_id, compact_every)
 

@@ -63,3 +63,22 @@ def test_values_keep_untouched_keys_and_read_as_of(spark):
     assert {tuple(r) for r in store.current().collect()} == {("a", "2"), ("b", "3"), ("c", "3")}
     assert {tuple(r) for r in store.current(1).collect()} == {("a", "1"), ("b", "1")}
     assert {tuple(r) for r in store.current(2).collect()} == {("a", "2"), ("b", "1")}
+
+
+def test_day_partitions_prune_reads_to_the_touched_days(spark):
+    import datetime as dt
+    from shoplytics.streaming.jobs import USER_COUNT_KEYS
+    store = CounterStore(spark, _folder(), USER_COUNT_KEYS, partition_cols=["date"])
+    for b in range(1, 4):
+        rows = [(dt.date(2026, 3, d), "a", "u", b) for d in range(1, 6)]
+        store.add(spark.createDataFrame(rows, "date date, ad_id string, user_id string, click_count long"), b)
+        store.maybe_compact(b, 2)
+    day = dt.date(2026, 3, 4)
+    read = store.totals_upto(3, only={"date": [day]})
+    assert [tuple(r) for r in read.collect()] == [(day, "a", "u", 6)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    import re
+    filters = re.findall(r"PartitionFilters: \[[^]]*\]", plan)
+    assert filters and all(re.search(r"\(date#\d+ = 2026-03-04\)", f) for f in filters)
+    assert {tuple(r) for r in store.totals().collect()} == {
+        (dt.date(2026, 3, d), "a", "u", 6) for d in range(1, 6)}
