@@ -28,7 +28,7 @@ from shoplytics.streaming.gate import gated_clicks
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
-_S, _L, _D, _I, _TS = T.StringType(), T.LongType(), T.DateType(), T.IntegerType(), T.TimestampType()
+_S, _L, _D, _TS = T.StringType(), T.LongType(), T.DateType(), T.TimestampType()
 
 
 def _schema(*fields) -> T.StructType:
@@ -191,13 +191,15 @@ def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        stores.counts.put(batch, batch_id)
-        touched = batch.select("date", "area").distinct()
-        days = touched_days(touched)
-        full = (stores.counts.current(batch_id, only={"date": days})
-                .join(touched, ["date", "area"], "left_semi"))
-        stores.top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
-        batch.unpersist()
+        try:
+            stores.counts.put(batch, batch_id)
+            touched = batch.select("date", "area").distinct()
+            days = touched_days(touched)
+            full = (stores.counts.current(batch_id, only={"date": days})
+                    .join(touched, ["date", "area"], "left_semi"))
+            stores.top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
+        finally:
+            batch.unpersist()
         stores.counts.maybe_compact(batch_id, compact_every)
         stores.top.maybe_compact(batch_id, compact_every)
 
@@ -290,8 +292,8 @@ def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str
 
     rejects = _start(records, "ad_log_rejects", f"{checkpoint}/rejects", trigger, "append",
                      write_rejects)
-    gate = _start(gated_clicks(_clicks(records), threshold, retention_days), "ad_blacklist", f"{checkpoint}/gate",
-                  trigger, "append", write_gate)
+    gate = _start(gated_clicks(_clicks(records), threshold, retention_days), "ad_blacklist",
+                  f"{checkpoint}/gate", trigger, "append", write_gate)
     return [rejects, gate]
 
 
@@ -324,14 +326,16 @@ def start_stored_blacklist_gate(records: DataFrame, stores: StoredGateStores, ch
         admitted = batch.join(gate, "user_id", "left_anti")
         deltas = admitted.groupBy("date", "ad_id", "user_id").agg(
             F.count(F.lit(1)).alias("click_count")).persist()
-        stores.counts.add(deltas, batch_id)
-        touched = deltas.select("date", "ad_id", "user_id")
-        days = touched_days(touched)
-        totals = (stores.counts.totals_upto(batch_id, only={"date": days})
-                  .join(touched, ["date", "ad_id", "user_id"], "left_semi"))
-        stores.blacklist.add(totals.where(F.col("click_count") >= F.lit(threshold))
-                             .select("user_id"), batch_id)
-        deltas.unpersist()
+        try:
+            stores.counts.add(deltas, batch_id)
+            touched = deltas.select("date", "ad_id", "user_id")
+            days = touched_days(touched)
+            totals = (stores.counts.totals_upto(batch_id, only={"date": days})
+                      .join(touched, ["date", "ad_id", "user_id"], "left_semi"))
+            stores.blacklist.add(totals.where(F.col("click_count") >= F.lit(threshold))
+                                 .select("user_id"), batch_id)
+        finally:
+            deltas.unpersist()
         stores.counts.maybe_compact(batch_id, compact_every)
         stores.blacklist.maybe_compact(batch_id, compact_every)
 
