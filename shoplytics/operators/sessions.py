@@ -3,12 +3,13 @@
 A session is the valid actions sharing a session id, ordered by time and
 then page.  Ordering a whole session in one window puts a long session on
 one task, and the crawler's sessions span weeks.  So each session is cut
-into time chunks (an hour by default): the window runs per (session,
-chunk), which spreads a long session over many tasks, and a small
-per-chunk summary links each chunk's last action to the next chunk's first
-action and carries the running counts.  The summary holds one row per
-(session, chunk), so a long session costs a few hundred summary rows, not
-one oversized task.
+into time chunks (an hour by default) and the window runs per (session,
+chunk), which spreads a long session over many tasks.  Each chunk's first
+and last actions, read off the windowed rows, are lined up per session to
+link a chunk's last action to the next chunk's first; that is two rows per
+chunk, so a long session costs a few hundred rows there, not one
+oversized task.  Step numbers add the sizes of the session's earlier
+chunks, counted per (session, chunk).
 """
 
 from __future__ import annotations
@@ -36,6 +37,38 @@ def _session_chunks() -> Window:
     return Window.partitionBy("session_id").orderBy("chunk")
 
 
+def _successor_parts(timed: DataFrame, chunk_ms: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(local, inner, cross): windowed actions, successors inside and across chunks.
+
+    ``local`` is every valid action with its in-chunk successor (null for
+    a chunk's last action) and its predecessor's time; ``inner`` keeps
+    the actions with a successor.  The chunk boundaries (first and last
+    action of each chunk) are read off the same windowed rows, so the
+    whole computation shares one shuffle of the actions; only the boundary
+    rows, two per chunk, are shuffled again to line chunks up per session.
+    """
+    w = _chunk_window()
+    local = (_chunked(timed, chunk_ms)
+             .select("session_id", "chunk", "page_id", "ts_ms",
+                     F.lead("page_id").over(w).alias("next_page"),
+                     F.lead("ts_ms").over(w).alias("next_ts_ms"),
+                     F.lag("ts_ms").over(w).alias("prev_ts_ms")))
+    inner = local.where(F.col("next_ts_ms").isNotNull()).select(*_PAIR_COLUMNS)
+    firsts = local.where(F.col("prev_ts_ms").isNull()).select(
+        "session_id", "chunk", F.lit(0).alias("role"), "page_id", "ts_ms")
+    lasts = local.where(F.col("next_ts_ms").isNull()).select(
+        "session_id", "chunk", F.lit(1).alias("role"), "page_id", "ts_ms")
+    order = Window.partitionBy("session_id").orderBy("chunk", "role")
+    cross = (firsts.union(lasts)
+             .select("session_id", "role", "page_id", "ts_ms",
+                     F.lead("role").over(order).alias("next_role"),
+                     F.lead("page_id").over(order).alias("next_page"),
+                     F.lead("ts_ms").over(order).alias("next_ts_ms"))
+             .where((F.col("role") == F.lit(1)) & (F.col("next_role") == F.lit(0)))
+             .select(*_PAIR_COLUMNS))
+    return local, inner, cross
+
+
 def action_successors(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Each valid action that has a successor in its session, with that successor.
 
@@ -44,24 +77,8 @@ def action_successors(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Dat
     from ``lead``; a chunk's last action takes the first action of the
     session's next non-empty chunk.
     """
-    local = (_chunked(timed, chunk_ms)
-             .select("session_id", "chunk", "page_id", "ts_ms",
-                     F.lead("page_id").over(_chunk_window()).alias("next_page"),
-                     F.lead("ts_ms").over(_chunk_window()).alias("next_ts_ms")))
-    inner = local.where(F.col("next_ts_ms").isNotNull()).select(*_PAIR_COLUMNS)
-    # One row per (session, chunk): its first and last action.  It is
-    # aggregated from the input on the map side, so its shuffle is small; a
-    # long session contributes one row per chunk.
-    ends = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
-            .agg(F.min(F.struct("ts_ms", "page_id")).alias("first"),
-                 F.max(F.struct("ts_ms", "page_id")).alias("last")))
-    cross = (ends
-             .select("session_id", "last", F.lead("first").over(_session_chunks()).alias("nxt"))
-             .where(F.col("nxt").isNotNull())
-             .select("session_id",
-                     F.col("last.page_id").alias("page_id"), F.col("last.ts_ms").alias("ts_ms"),
-                     F.col("nxt.page_id").alias("next_page"), F.col("nxt.ts_ms").alias("next_ts_ms")))
-    return inner.unionByName(cross)
+    _, inner, cross = _successor_parts(timed, chunk_ms)
+    return cross.union(inner)
 
 
 def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -69,13 +86,13 @@ def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFra
 
     Columns: session_id, action_time (timestamp), page_id, step.  The step
     is the row number inside the chunk plus the number of the session's
-    actions in earlier chunks.
+    actions in earlier chunks.  Chunk sizes are counted from the input with
+    a map-side partial count, so their shuffle carries one row per
+    (session, chunk) and task.
     """
     local = (_chunked(timed, chunk_ms)
-             .select("session_id", "chunk", "page_id", "ts",
+             .select("session_id", "chunk", "page_id", "ts_ms",
                      F.row_number().over(_chunk_window()).cast("long").alias("local_step")))
-    # Chunk sizes are counted from the input with a map-side partial count,
-    # so their shuffle carries one row per (session, chunk) and task.
     sizes = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
              .agg(F.count(F.lit(1)).alias("n")))
     before = Window.partitionBy("session_id").orderBy("chunk").rowsBetween(
@@ -85,7 +102,7 @@ def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFra
                        F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long").alias("offset"))
                .repartition("session_id", "chunk"))
     return (local.join(offsets, ["session_id", "chunk"], "inner")
-            .select("session_id", F.col("ts").alias("action_time"), "page_id",
+            .select("session_id", F.timestamp_millis("ts_ms").alias("action_time"), "page_id",
                     (F.col("offset") + F.col("local_step")).alias("step")))
 
 
@@ -134,19 +151,26 @@ def page_flow_conversion(timed: DataFrame, flow: list[int],
     counts every valid action on a, session ends included; rate is their
     unrounded ratio.  Hops that never occur have no row.  The hop list has
     one row per flow step, so it is broadcast; transition and visit counts
-    are aggregated before they meet.
+    are aggregated before they meet, and both come from one window pass and
+    one chunk summary, with no third scan of the log.
     """
     spark = timed.sparkSession
     hops = F.broadcast(flow_hops(spark, flow))
-    pairs = action_successors(timed, chunk_ms).select(
+    local, inner, cross = _successor_parts(timed, chunk_ms)
+    pairs = inner.unionByName(cross).select(
         F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
     transitions = (pairs.join(hops, ["from_page", "to_page"], "left_semi")
                    .groupBy("from_page", "to_page")
                    .agg(F.count(F.lit(1)).alias("transitions")))
+    # Visits are read off the windowed actions, whose shuffle the pairs
+    # already made: an action has a successor in its chunk or is its
+    # chunk's last action.
     first_pages = sorted({int(a) for a, _ in zip(flow, flow[1:])})
-    visits = (timed.where(F.col("page_id").isin(first_pages))
-              .groupBy(F.col("page_id").alias("from_page"))
-              .agg(F.count(F.lit(1)).alias("from_visits")))
+    visits = (inner.select(F.col("page_id").alias("from_page"))
+              .unionByName(local.where(F.col("next_ts_ms").isNull())
+                           .select(F.col("page_id").alias("from_page")))
+              .where(F.col("from_page").isin(first_pages))
+              .groupBy("from_page").agg(F.count(F.lit(1)).alias("from_visits")))
     return (transitions.join(visits, "from_page", "inner")
             .select("from_page", "to_page", "transitions", "from_visits",
                     F.try_divide(F.col("transitions").cast("double"),

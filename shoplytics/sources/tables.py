@@ -17,8 +17,14 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
     Extra columns are ignored; a missing column raises an analysis error.
+    Columns that already have their type are selected as they are: a
+    no-op cast would leave an alias that keeps Spark from reusing a
+    shuffle between two uses of the same scan.
     """
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    return df.select([F.col(f.name) if actual.get(f.name) == f.dataType
+                      else F.col(f.name).cast(f.dataType).alias(f.name)
+                      for f in schema.fields])
 
 
 def table_path(folder: str, name: str) -> str:
