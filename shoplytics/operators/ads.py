@@ -145,10 +145,13 @@ def gate_replay(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     each banned user's ban batch.  Needs ``arrival_ms``.
     """
     batch_ms = batch_seconds * 1000
-    per_batch = (clicks
+    # Decoded clicks always have a user; saying so keeps both uses of the
+    # per-batch counts identical, so Spark computes them once.
+    per_batch = (clicks.where(F.col("user_id").isNotNull())
                  .groupBy("user_id", "date", "ad_id",
                           floor_div(F.col("arrival_ms"), batch_ms).alias("batch"))
-                 .agg(F.count(F.lit(1)).alias("n")))
+                 .agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("batch").isNotNull()))
     running = Window.partitionBy("user_id", "date", "ad_id").orderBy("batch").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     bans = (per_batch.withColumn("running", F.sum("n").over(running))

@@ -26,7 +26,11 @@ _PAIR_COLUMNS = ["session_id", "page_id", "ts_ms", "next_page", "next_ts_ms"]
 
 
 def _chunked(timed: DataFrame, chunk_ms: int) -> DataFrame:
-    return timed.withColumn("chunk", floor_div(F.col("ts_ms"), chunk_ms))
+    # Session ids and times of valid actions are never null; stating it
+    # keeps every use of the windowed rows identical, so Spark shuffles the
+    # actions once even where a join would infer these filters on one side.
+    return (timed.withColumn("chunk", floor_div(F.col("ts_ms"), chunk_ms))
+            .where(F.col("session_id").isNotNull() & F.col("chunk").isNotNull()))
 
 
 def _chunk_window() -> Window:
@@ -86,15 +90,13 @@ def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFra
 
     Columns: session_id, action_time (timestamp), page_id, step.  The step
     is the row number inside the chunk plus the number of the session's
-    actions in earlier chunks.  Chunk sizes are counted from the input with
-    a map-side partial count, so their shuffle carries one row per
-    (session, chunk) and task.
+    actions in earlier chunks.  Chunk sizes are the largest row numbers of
+    the windowed rows, so they reuse the window's shuffle.
     """
     local = (_chunked(timed, chunk_ms)
              .select("session_id", "chunk", "page_id", "ts_ms",
                      F.row_number().over(_chunk_window()).cast("long").alias("local_step")))
-    sizes = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
-             .agg(F.count(F.lit(1)).alias("n")))
+    sizes = local.groupBy("session_id", "chunk").agg(F.max("local_step").alias("n"))
     before = Window.partitionBy("session_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (sizes
