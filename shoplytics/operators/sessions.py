@@ -4,12 +4,15 @@ A session is the valid actions sharing a session id, ordered by time and
 then page.  Ordering a whole session in one window puts a long session on
 one task, and the crawler's sessions span weeks.  So each session is cut
 into time chunks (an hour by default) and the window runs per (session,
-chunk), which spreads a long session over many tasks.  Each chunk's first
-and last actions, read off the windowed rows, are lined up per session to
-link a chunk's last action to the next chunk's first; that is two rows per
-chunk, so a long session costs a few hundred rows there, not one
-oversized task.  Step numbers add the sizes of the session's earlier
-chunks, counted per (session, chunk).
+chunk), which spreads a long session over many tasks.  A small per-chunk
+summary (first and last action, or size), aggregated on the map side from
+the input, links each chunk to the next and carries step offsets; a long
+session costs one summary row per chunk, not one oversized task.
+
+Each job reads the big shuffle of the windowed actions once; everything
+else it needs (chunk summaries, visits) comes from columnar rescans whose
+shuffles carry only map-side partial aggregates.  A second reader of the
+windowed shuffle would fetch and sort every action again.
 """
 
 from __future__ import annotations
@@ -41,36 +44,31 @@ def _session_chunks() -> Window:
     return Window.partitionBy("session_id").orderBy("chunk")
 
 
-def _successor_parts(timed: DataFrame, chunk_ms: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(local, inner, cross): windowed actions, successors inside and across chunks.
+def _windowed(timed: DataFrame, chunk_ms: int) -> DataFrame:
+    """Each valid action with its successor inside its chunk (null for the chunk's last)."""
+    w = _chunk_window()
+    return (_chunked(timed, chunk_ms)
+            .select("session_id", "chunk", "page_id", "ts_ms",
+                    F.lead("page_id").over(w).alias("next_page"),
+                    F.lead("ts_ms").over(w).alias("next_ts_ms")))
+
 
-    ``local`` is every valid action with its in-chunk successor (null for
-    a chunk's last action) and its predecessor's time; ``inner`` keeps
-    the actions with a successor.  The chunk boundaries (first and last
-    action of each chunk) are read off the same windowed rows, so the
-    whole computation shares one shuffle of the actions; only the boundary
-    rows, two per chunk, are shuffled again to line chunks up per session.
+def _cross_chunk(timed: DataFrame, chunk_ms: int) -> DataFrame:
+    """Each chunk's last action paired with the first action of the session's next chunk.
+
+    The per-chunk first and last actions are aggregated from the input on
+    the map side, so this shuffle is small; it is lined up per session, two
+    values per chunk.
     """
-    w = _chunk_window()
-    local = (_chunked(timed, chunk_ms)
-             .select("session_id", "chunk", "page_id", "ts_ms",
-                     F.lead("page_id").over(w).alias("next_page"),
-                     F.lead("ts_ms").over(w).alias("next_ts_ms"),
-                     F.lag("ts_ms").over(w).alias("prev_ts_ms")))
-    inner = local.where(F.col("next_ts_ms").isNotNull()).select(*_PAIR_COLUMNS)
-    firsts = local.where(F.col("prev_ts_ms").isNull()).select(
-        "session_id", "chunk", F.lit(0).alias("role"), "page_id", "ts_ms")
-    lasts = local.where(F.col("next_ts_ms").isNull()).select(
-        "session_id", "chunk", F.lit(1).alias("role"), "page_id", "ts_ms")
-    order = Window.partitionBy("session_id").orderBy("chunk", "role")
-    cross = (firsts.union(lasts)
-             .select("session_id", "role", "page_id", "ts_ms",
-                     F.lead("role").over(order).alias("next_role"),
-                     F.lead("page_id").over(order).alias("next_page"),
-                     F.lead("ts_ms").over(order).alias("next_ts_ms"))
-             .where((F.col("role") == F.lit(1)) & (F.col("next_role") == F.lit(0)))
-             .select(*_PAIR_COLUMNS))
-    return local, inner, cross
+    ends = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
+            .agg(F.min(F.struct("ts_ms", "page_id")).alias("first"),
+                 F.max(F.struct("ts_ms", "page_id")).alias("last")))
+    return (ends
+            .select("session_id", "last", F.lead("first").over(_session_chunks()).alias("nxt"))
+            .where(F.col("nxt").isNotNull())
+            .select("session_id",
+                    F.col("last.page_id").alias("page_id"), F.col("last.ts_ms").alias("ts_ms"),
+                    F.col("nxt.page_id").alias("next_page"), F.col("nxt.ts_ms").alias("next_ts_ms")))
 
 
 def action_successors(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -81,8 +79,29 @@ def action_successors(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Dat
     from ``lead``; a chunk's last action takes the first action of the
     session's next non-empty chunk.
     """
-    _, inner, cross = _successor_parts(timed, chunk_ms)
-    return cross.union(inner)
+    inner = (_windowed(timed, chunk_ms).where(F.col("next_ts_ms").isNotNull())
+             .select(*_PAIR_COLUMNS))
+    return inner.unionByName(_cross_chunk(timed, chunk_ms).select(*_PAIR_COLUMNS))
+
+
+def _pair_counts(timed: DataFrame, chunk_ms: int) -> tuple[DataFrame, DataFrame]:
+    """(local, cross) counts of (page, next page) inside and across chunks.
+
+    ``local`` counts a chunk's last action under a null next page.
+    """
+    local = (_windowed(timed, chunk_ms)
+             .groupBy(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    cross = (_cross_chunk(timed, chunk_ms)
+             .groupBy(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    return local, cross
+
+
+def _transitions(local: DataFrame, cross: DataFrame) -> DataFrame:
+    return (local.where(F.col("to_page").isNotNull()).unionByName(cross)
+            .groupBy("from_page", "to_page")
+            .agg(F.sum("n").cast("long").alias("transitions")))
 
 
 def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -90,13 +109,15 @@ def session_steps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFra
 
     Columns: session_id, action_time (timestamp), page_id, step.  The step
     is the row number inside the chunk plus the number of the session's
-    actions in earlier chunks.  Chunk sizes are the largest row numbers of
-    the windowed rows, so they reuse the window's shuffle.
+    actions in earlier chunks.  Chunk sizes are counted from the input with
+    a map-side partial count, so their shuffle carries one row per
+    (session, chunk) and task.
     """
     local = (_chunked(timed, chunk_ms)
              .select("session_id", "chunk", "page_id", "ts_ms",
                      F.row_number().over(_chunk_window()).cast("long").alias("local_step")))
-    sizes = local.groupBy("session_id", "chunk").agg(F.max("local_step").alias("n"))
+    sizes = (_chunked(timed, chunk_ms).groupBy("session_id", "chunk")
+             .agg(F.count(F.lit(1)).alias("n")))
     before = Window.partitionBy("session_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (sizes
@@ -115,9 +136,8 @@ def page_visits(timed: DataFrame) -> DataFrame:
 
 def page_transitions(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Occurrences of each (page, next page) pair inside sessions, self-pairs included."""
-    return (action_successors(timed, chunk_ms)
-            .groupBy(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
-            .agg(F.count(F.lit(1)).alias("transitions")))
+    local, cross = _pair_counts(timed, chunk_ms)
+    return _transitions(local, cross)
 
 
 def next_gaps(timed: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -153,26 +173,19 @@ def page_flow_conversion(timed: DataFrame, flow: list[int],
     counts every valid action on a, session ends included; rate is their
     unrounded ratio.  Hops that never occur have no row.  The hop list has
     one row per flow step, so it is broadcast; transition and visit counts
-    are aggregated before they meet, and both come from one window pass and
-    one chunk summary, with no third scan of the log.
+    are aggregated before they meet, and both come from one windowed pass
+    and one chunk summary.
     """
     spark = timed.sparkSession
     hops = F.broadcast(flow_hops(spark, flow))
-    local, inner, cross = _successor_parts(timed, chunk_ms)
-    pairs = inner.unionByName(cross).select(
-        F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
-    transitions = (pairs.join(hops, ["from_page", "to_page"], "left_semi")
-                   .groupBy("from_page", "to_page")
-                   .agg(F.count(F.lit(1)).alias("transitions")))
-    # Visits are read off the windowed actions, whose shuffle the pairs
-    # already made: an action has a successor in its chunk or is its
-    # chunk's last action.
+    local, cross = _pair_counts(timed, chunk_ms)
+    transitions = _transitions(local, cross).join(hops, ["from_page", "to_page"], "left_semi")
+    # Visits are counted from the input with a map-side partial count: a
+    # cheap columnar scan, rather than a second read of the windowed shuffle.
     first_pages = sorted({int(a) for a, _ in zip(flow, flow[1:])})
-    visits = (inner.select(F.col("page_id").alias("from_page"))
-              .unionByName(local.where(F.col("next_ts_ms").isNull())
-                           .select(F.col("page_id").alias("from_page")))
-              .where(F.col("from_page").isin(first_pages))
-              .groupBy("from_page").agg(F.count(F.lit(1)).alias("from_visits")))
+    visits = (timed.where(F.col("page_id").isin(first_pages))
+              .groupBy(F.col("page_id").alias("from_page"))
+              .agg(F.count(F.lit(1)).alias("from_visits")))
     return (transitions.join(visits, "from_page", "inner")
             .select("from_page", "to_page", "transitions", "from_visits",
                     F.try_divide(F.col("transitions").cast("double"),
