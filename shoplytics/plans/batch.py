@@ -252,6 +252,11 @@ def ad_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ad_log_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined records counted per arrival day and reject reason."""
+    return ad_log.reject_counts_by_reason(read_ad_records(spark, folder))
+
+
 def ad_user_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, ad and user."""
     return ads.ad_user_daily_counts(_clicks(spark, folder))

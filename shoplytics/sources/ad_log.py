@@ -67,6 +67,47 @@ def reject_records(records: DataFrame) -> DataFrame:
     return decoded.where(~F.col("is_click")).select("record_id", "value")
 
 
+# Why a record is a reject, checked in this order; the first that holds wins.
+REJECT_REASONS = ("missing_line", "too_few_fields", "bad_time", "empty_field")
+_INTEGER_FIELD = r"^-?[0-9]{1,19}$"
+
+
+def reject_reason(value_col: str = "value") -> Column:
+    """The first reject reason that holds for a record's line, null for a click.
+
+    The cases partition exactly the records ``with_decoded_fields`` does not
+    flag as clicks: no line; fewer than five fields; a first field that is
+    not an integer of epoch milliseconds in range; an empty field among
+    fields two to five (two spaces in a row).
+    """
+    line = F.col(value_col)
+    parts = F.split(line, FIELD_SEPARATOR, 6)
+    first = F.get(parts, 0)
+    ms = first.try_cast("long")
+    time_ok = (F.coalesce(first.rlike(_INTEGER_FIELD), F.lit(False))
+               & F.coalesce(ms.between(F.lit(-_MAX_EPOCH_MS), F.lit(_MAX_EPOCH_MS)), F.lit(False)))
+    any_empty = F.exists(F.slice(parts, 2, 4), lambda f: f == F.lit(""))
+    return (F.when(line.isNull(), F.lit(REJECT_REASONS[0]))
+            .when(F.size(parts) < 5, F.lit(REJECT_REASONS[1]))
+            .when(~time_ok, F.lit(REJECT_REASONS[2]))
+            .when(any_empty, F.lit(REJECT_REASONS[3])))
+
+
+def reject_counts_by_reason(records: DataFrame) -> DataFrame:
+    """Rejects per arrival day (UTC) and reason: arrival_date, reason, records.
+
+    A feed-monitoring summary of the quarantine.  The count is partial on
+    the map side, so the shuffle carries at most one row per day and
+    reason from each task, however many records are rejected.
+    """
+    arrival_date = date_of_epoch_ms(F.unix_millis(F.col("arrival_ts")))
+    return (records
+            .select(arrival_date.alias("arrival_date"), reject_reason().alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .groupBy("arrival_date", "reason")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def wire_line(clicks: DataFrame) -> Column:
     """The canonical line of a decoded click; epoch ms as plain digits."""
     return F.concat_ws(FIELD_SEPARATOR,

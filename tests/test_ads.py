@@ -44,6 +44,24 @@ def test_decoding_rules(spark):
     assert rejects | set(got) == set(range(len(lines))) and not rejects & set(got)
 
 
+def test_reject_reasons_name_the_first_failing_check(spark):
+    # Made-up lines: one per reject reason, plus clicks that must get no reason.
+    lines = ["1 a b c d", "1 a  b c d", "1.5 a b c d", "1 a b c", "", None, " 1 a b c d",
+             "9223372036854775807 a b c d", "1 a b c d ", "1 a b c  d", "x a  b"]
+    recs = spark.createDataFrame([(i, 0, fixtures.ARRIVAL_START, v) for i, v in enumerate(lines)],
+                                 "record_id long, kafka_partition int, arrival_ts timestamp, value string")
+    got = {r.record_id: r.reason
+           for r in recs.select("record_id", ad_log.reject_reason().alias("reason")).collect()}
+    assert got == {0: None, 1: "empty_field", 2: "bad_time", 3: "too_few_fields",
+                   4: "too_few_fields", 5: "missing_line", 6: "bad_time", 7: "bad_time",
+                   8: None, 9: "empty_field", 10: "too_few_fields"}
+    rejects = {r.record_id for r in ad_log.reject_records(recs).collect()}
+    assert rejects == {i for i, reason in got.items() if reason is not None}
+    counts = {(r.reason, r.records) for r in ad_log.reject_counts_by_reason(recs).collect()}
+    assert counts == {("empty_field", 2), ("bad_time", 3), ("too_few_fields", 3),
+                      ("missing_line", 1)}
+
+
 def test_wire_lines_round_trip(spark):
     recs = fixtures.ad_records(spark)
     clicks = ad_log.decode_clicks(recs)
