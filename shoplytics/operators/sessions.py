@@ -190,3 +190,57 @@ def page_flow_conversion(timed: DataFrame, flow: list[int],
             .select("from_page", "to_page", "transitions", "from_visits",
                     F.try_divide(F.col("transitions").cast("double"),
                                  F.col("from_visits").cast("double")).alias("rate")))
+
+
+def flow_page_steps(timed: DataFrame, flow: list[int],
+                    chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Actions on pages of the flow, numbered in session order: session_id, page_id, step.
+
+    Only the relative order of these actions matters to a funnel, so the
+    others are dropped before the windowed shuffle.
+    """
+    pages = sorted({int(p) for p in flow})
+    return (session_steps(timed.where(F.col("page_id").isin(pages)), chunk_ms)
+            .select("session_id", "page_id", "step"))
+
+
+def first_reach(steps: DataFrame, page: int) -> DataFrame:
+    """Each session's first step on ``page``: session_id, step."""
+    return (steps.where(F.col("page_id") == F.lit(page))
+            .groupBy("session_id").agg(F.min("step").alias("step")))
+
+
+def next_reach(steps: DataFrame, reached: DataFrame, page: int) -> DataFrame:
+    """For sessions in ``reached``, the first later step on ``page``: session_id, step.
+
+    ``reached`` has one row per session, so a session with many actions on
+    the page is a skewed key only on one side, which adaptive skew-join
+    handling splits; the minimum is partially aggregated before its shuffle.
+    """
+    later = (steps.where(F.col("page_id") == F.lit(page))
+             .select("session_id", F.col("step").alias("later_step")))
+    return (later.join(reached, "session_id", "inner")
+            .where(F.col("later_step") > F.col("step"))
+            .groupBy("session_id").agg(F.min("later_step").alias("step")))
+
+
+def funnel_counts(reach_tables: list[DataFrame], flow: list[int]) -> DataFrame:
+    """Sessions reaching each flow step, with the share kept from the step before.
+
+    Columns: step (1-based), page_id, sessions, step_rate (null at step 1,
+    and where no session reached the step before).
+    """
+    if not reach_tables:
+        raise ValueError("the page flow has no pages")
+    counts = [r.agg(F.count(F.lit(1)).alias("sessions"))
+              .select(F.lit(k).alias("step"), F.lit(int(page)).cast("long").alias("page_id"),
+                      "sessions")
+              for k, (r, page) in enumerate(zip(reach_tables, flow), start=1)]
+    table = counts[0]
+    for c in counts[1:]:
+        table = table.unionByName(c)
+    # One row per flow step: a window without partitions over a handful of rows.
+    before = F.lag("sessions").over(Window.orderBy("step"))
+    return table.select("step", "page_id", "sessions",
+                        F.try_divide(F.col("sessions").cast("double"),
+                                     before.cast("double")).alias("step_rate"))

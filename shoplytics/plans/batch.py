@@ -206,6 +206,30 @@ def page_flow_conversion(spark: SparkSession, folder: str, params=None) -> DataF
     return sessions.page_flow_conversion(_timed(spark, folder, p), p.flow)
 
 
+def page_flow_session_funnel(spark: SparkSession, folder: str, params=None) -> DataFrame:
+    """How far along the target page flow each session gets, counted per step.
+
+    A session reaches step k when its actions, in session order, contain the
+    flow's first k pages in that order, not necessarily adjacent (greedy
+    earliest match).  The numbered flow-page actions and each step's reach
+    table are written to the shared folder, so every step reads short
+    lineage and nothing is recomputed.
+    """
+    p = load_params(params)
+    flow = p.flow
+    steps_path = fresh_dir(spark, "funnel", "steps")
+    sessions.flow_page_steps(_timed(spark, folder, p), flow).write.mode("errorifexists").parquet(steps_path)
+    steps = spark.read.parquet(steps_path)
+    reach_tables = []
+    for k, page in enumerate(flow, start=1):
+        reached = (sessions.first_reach(steps, page) if k == 1
+                   else sessions.next_reach(steps, reach_tables[-1], page))
+        path = fresh_dir(spark, "funnel", f"reach_{k}")
+        reached.write.mode("errorifexists").parquet(path)
+        reach_tables.append(spark.read.parquet(path))
+    return sessions.funnel_counts(reach_tables, flow)
+
+
 # ---------------------------------------------------------------- catalog
 
 def _database(spark: SparkSession, database: str) -> str:

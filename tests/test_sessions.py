@@ -79,3 +79,38 @@ def test_long_session_across_many_chunks_matches_one_window(spark):
     assert steps == [(i + 1, i % 5 + 1) for i in range(500)]
     gaps = sessions.next_gaps(timed, 1_000).collect()
     assert len(gaps) == 499 and {g.gap_ms for g in gaps} == {7000}
+
+
+def _funnel(timed, flow, chunk_ms):
+    steps = sessions.flow_page_steps(timed, flow, chunk_ms)
+    reached = [sessions.first_reach(steps, flow[0])]
+    for page in flow[1:]:
+        reached.append(sessions.next_reach(steps, reached[-1], page))
+    return {r.step: (r.page_id, r.sessions, r.step_rate)
+            for r in sessions.funnel_counts(reached, flow).collect()}
+
+
+# (session, page, action_time) rows for funnels: a repeats page 2 within one second,
+# b has pages 1 and 2 in the same second, d crosses hour chunks, e's page 1 has a bad time.
+FUNNEL_ROWS = [
+    ("a", 2, "2019-01-01 10:00:00"), ("a", 1, "2019-01-01 10:00:01"),
+    ("a", 3, "2019-01-01 10:00:02"), ("a", 2, "2019-01-01 10:00:03"),
+    ("a", 2, "2019-01-01 10:00:03"), ("a", 3, "2019-01-01 10:00:04"),
+    ("b", 2, "2019-01-01 10:00:00"), ("b", 1, "2019-01-01 10:00:00"),
+    ("b", 3, "2019-01-01 10:00:05"),
+    ("c", 2, "2019-01-01 10:00:00"), ("c", 3, "2019-01-01 10:00:01"),
+    ("d", 1, "2019-01-01 10:00:00"), ("d", 2, "2019-01-01 12:00:00"),
+    ("d", 2, "2019-01-01 12:00:01"), ("d", 3, "2019-01-01 13:00:00"),
+    ("e", 1, "2019-01-01 10:00"), ("e", 2, "2019-01-01 10:00:01"),
+    ("e", 2, "2019-01-01 10:00:02"), ("e", 3, "2019-01-01 10:00:03"),
+]
+
+
+@pytest.mark.parametrize("chunk_ms", [sessions.DEFAULT_CHUNK_MS, 7_000, 1_000])
+def test_session_funnel_matches_pages_in_order(spark, chunk_ms):
+    rows = [(s, p, t, -1, None, None) for s, p, t in FUNNEL_ROWS]
+    timed = _timed(spark, rows=rows)
+    assert _funnel(timed, [1, 2, 2, 3], chunk_ms) == {
+        1: (1, 3, None), 2: (2, 3, 1.0), 3: (2, 2, 2 / 3), 4: (3, 2, 1.0)}
+    assert _funnel(timed, [3, 4], chunk_ms) == {1: (3, 5, None), 2: (4, 0, 0.0)}
+    assert _funnel(timed, [9, 1], chunk_ms) == {1: (9, 0, None), 2: (1, 0, None)}
