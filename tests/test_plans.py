@@ -11,6 +11,7 @@ BATCH_JOBS = [
     "session_action_order", "page_transitions", "action_next_gaps", "page_avg_dwell_time",
     "page_flow_conversion", "ad_click_counts", "area_top3_ads", "ad_clicks_admitted",
     "ad_clicks_blocked", "ad_click_trend", "ad_click_trend_by_arrival", "ad_blacklist",
+    "ad_log_reject_reasons", "page_flow_session_funnel",
 ]
 
 
@@ -47,6 +48,16 @@ def test_scans_read_only_the_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<page_id:bigint,action_time:string>" in text
 
 
+def test_funnel_reads_only_flow_pages(spark, sf0001):
+    from shoplytics.operators import sessions
+    from shoplytics.sources.actions import timed_actions
+    from shoplytics.sources.tables import read_actions
+    steps = sessions.flow_page_steps(timed_actions(read_actions(spark, sf0001)), [1, 2, 3])
+    text = _plan(steps)
+    assert "In(page_id, [1,2,3])" in text
+    assert "ReadSchema: struct<session_id:string,page_id:bigint,action_time:string>" in text
+
+
 @pytest.mark.parametrize("name", ["page_transitions", "category_action_counts", "ad_clicks_admitted",
                                   "session_action_order"])
 def test_results_do_not_depend_on_partition_count(spark, sf0001, name):
