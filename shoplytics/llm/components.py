@@ -1,10 +1,11 @@
 """Connected components of a link table, for grouping near duplicates.
 
 Every partition first reduces its own links with union-find to one link
-per node.  What remains is joined up by alternating two steps that hang
-nodes below their smallest neighbour, until all groups are stars.  Hot
-nodes cost one partially aggregated row per task in each minimum, and the
-joins around them can be split by adaptive execution.
+per node.  What remains is finished by one more union-find if it fits a
+task's memory for certain.  Otherwise two alternating steps hang nodes
+below their smallest neighbour until all groups are stars.  Hot nodes cost
+one partially aggregated row per task in each minimum, and the joins
+around them can be split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -75,6 +76,14 @@ def _all_stars(links: DataFrame) -> bool:
     return several.union(inner).isEmpty()
 
 
+def distributed_stars(links: DataFrame) -> DataFrame:
+    """Links with ``u > v`` rewritten so that every node hangs on the smallest of its group."""
+    current = stored(links.distinct(), "links")
+    while not _all_stars(current):
+        current = stored(_star_round(current), "links")
+    return current
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Group nodes that links reach: ``(node, component)`` for every linked node.
 
@@ -85,9 +94,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     pairs = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v")
-    current = stored(pairs.mapInArrow(_contract, "u long, v long").distinct(), "links")
-    while not _all_stars(current):
-        current = stored(_star_round(current), "links")
+    current = stored(pairs.mapInArrow(_contract, "u long, v long"), "links")
+    if current.count() <= MAX_LOCAL_NODES:
+        current = stored(current.coalesce(1).mapInArrow(_contract, "u long, v long"), "links")
+    else:
+        current = distributed_stars(current)
     roots = current.select(F.col("v").alias("node")).distinct()
     return (current.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .union(roots.select("node", F.col("node").alias("component"))))

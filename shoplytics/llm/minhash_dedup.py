@@ -9,9 +9,9 @@ step, no later step can lower one and the document is done.
 
 Documents with equal shingle sets are grouped first.  Bands of equal
 slots then name candidates, full shingle sets confirm them, and
-union-find groups the links.  A band bucket never expands to all its
-pairs: a few members are compared with the rest, then four times as many,
-and only between members that no link has joined yet.
+union-find groups the links.  A band bucket does not expand to all its
+pairs: a few members are compared with the rest, which joins up a group of
+near copies, and then only the members left outside are compared further.
 """
 
 from __future__ import annotations
@@ -115,18 +115,22 @@ def _share(column: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column, F.lit(7)), 11) * F.lit(2.0 ** -53)
 
 
-def _candidates(members: DataFrame, buckets: DataFrame, leaders: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's leaders and its other members that no link has joined yet."""
-    inside = members.join(buckets.select("band", "size"), "band")
-    lead = (inside.where(_share("id") * F.col("size") < leaders)
-            .select("band", F.col("id").alias("lead"), F.col("n_shingles").alias("lead_n"),
-                    F.col("component").alias("lead_component")))
-    return (inside.join(lead, "band")
-            .where(F.col("component") != F.col("lead_component"))
+def _pairs(leaders: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of leaders and members of one bucket that no link has joined yet."""
+    lead = leaders.select("band", F.col("id").alias("lead"), F.col("n_shingles").alias("lead_n"),
+                          F.col("component").alias("lead_component"))
+    return (members.join(lead, "band").where("component != lead_component")
             .where(100 * F.least("n_shingles", "lead_n") >= percent * F.greatest("n_shingles", "lead_n"))
             .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    joined = stored(pairs, "pairs").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    return stored(joined.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "confirmed")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80, bands: int = 28,
                     rows: int = 6) -> DataFrame:
@@ -151,34 +155,29 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                       "signatures")
     usable = features.where("set_key is not null and id is not null")
     first = usable.groupBy("set_key").agg(F.min("id").alias("first_id"))
-    same_set = stored(usable.select("id", "set_key").distinct().join(first, "set_key")
-                      .select("id", "first_id"), "same-sets")
-    members = stored(usable.join(same_set.where("id = first_id").select("id"), "id", "left_semi")
-                     .select("id", "n_shingles", F.explode("bands").alias("band")).distinct(), "bands")
-    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(shared, "band"), "buckets")
+    same_set = stored(usable.select("id", "set_key").join(first, "set_key").select("id", "first_id"), "same-sets")
+    bands = (usable.join(same_set.where("id = first_id").select("id"), "id", "left_semi")
+             .select("id", "n_shingles", F.explode("bands").alias("band"), F.col("id").alias("component")))
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(bands.join(sizes, "band"), "buckets")
     nearby = stored(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    links = same_set.where("id != first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
+    some = members.where(_share("id") * F.col("size") < FIRST_LEADERS)
+    links = _confirmed(_pairs(some, members, percent), nearby, shingle_words, percent)
     groups = stored(connected_components(links), "groups")
-    leaders, open_members = FIRST_LEADERS, members
-    while not open_members.isEmpty():
-        labelled = (open_members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")))
-        open_buckets = (labelled.groupBy("band", "size")
-                        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low < high"))
-        pairs = stored(_candidates(labelled.drop("size"), open_buckets, leaders, percent), "pairs")
-        left = nearby.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        right = nearby.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        found = (pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-                 .mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-        links = links.union(stored(found, "confirmed"))
-        groups = stored(connected_components(links), "groups")
-        open_members = stored(labelled.drop("component")
-                              .join(open_buckets.where(F.col("size") > leaders).select("band"),
-                                    "band", "left_semi"), "open-buckets")
-        leaders *= 4
+
+    # Where a bucket still falls into several groups, all outside its largest one meet the others.
+    labelled = (members.where(F.col("size") > FIRST_LEADERS).drop("component")
+                .join(groups.withColumnRenamed("node", "id"), "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    largest = (labelled.groupBy("band", "component").count().groupBy("band")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+               .where("n > 1").drop("n"))
+    still_open = stored(labelled.join(largest, "band"), "open-buckets")
+    rest = _confirmed(_pairs(still_open.where("component != largest"), still_open, percent),
+                      nearby, shingle_words, percent)
+    if not rest.isEmpty():
+        groups = stored(connected_components(links.union(rest)), "groups")
 
     by_id = (same_set.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("id", F.coalesce("component", "first_id").alias("component"))

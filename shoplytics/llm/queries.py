@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
@@ -14,7 +14,9 @@ from shoplytics.llm import (
     line_dedup,
     minhash_dedup,
     mixing,
+    neighbours,
     passage_dedup,
+    quality,
     url_filter,
 )
 from shoplytics.sources.tables import read_table
@@ -68,3 +70,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without runs of lines that stand earlier in the corpus."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def _held_out(doc_id: str) -> Column:
+    """A fixed quarter of the documents, which no quality model learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
+    """``documents`` with the score of a model trained on the folder's labelled documents."""
+    labels = read_table(spark, folder, "labels").where(~_held_out("doc_id"))
+    model = quality.train(read_table(spark, folder, "documents"), labels)
+    return quality.score_documents(documents, model)
+
+
+GOOD_SCORE = 0.7
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and whether it counts as good."""
+    scored = quality_scores(spark, folder, read_table(spark, folder, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    table = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
