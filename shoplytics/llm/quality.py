@@ -1,8 +1,8 @@
 """Document quality from a conditional random field over lines.
 
 A linear-chain conditional random field labels each line good or bad.  Its
-features are the shares of kinds of characters in the line and in its two
-neighbours, and its transitions learn that good and bad lines come in
+features are the shares of unusual characters and repeated words in the
+line and in its two neighbours, and its transitions learn that good and bad lines come in
 runs.  Forward and backward passes give each line's chance of being good;
 their mean weighted by length, calibrated on labelled documents, is the
 document's score.
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.samples import sample_rows
 from shoplytics.llm.storage import slices
+from shoplytics.llm.words import WordHasher
 
 TRAINING_DOCUMENTS = 4_000
 TRAINING_LINES = 60
 ROUNDS = 150
-KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b".,;:'\"?-",
-         b"!", b"|", b"#$%&*^~@", b"<>{}[]()=+_/\\`", bytes(range(128, 256))]
+KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"?-", b"!", b"|", b"#$%&*^~@", b"<>{}[]()=+_/\\`"]
+FEATURES = 3 * (len(KINDS) + 1) + 1
+# Short lines count as if this many ordinary bytes and words came with them.
+ORDINARY_BYTES, ORDINARY_WORDS = 30, 4
 
 
 def _kind_table() -> np.ndarray:
@@ -44,19 +47,22 @@ class Lines(NamedTuple):
 
 
 def describe_lines(texts: Iterable[bytes | None]) -> Lines:
-    """Shares of each kind of character, word length and line length, with those of both neighbours."""
-    kinds, parts, lengths, starts = _kind_table(), [], [], [0]
+    """Shares of unusual characters and of words that repeat the one before, with those of both neighbours."""
+    kinds, hasher, parts, lengths, starts = _kind_table(), WordHasher(), [], [], [0]
     n = len(KINDS) + 1
     for text in texts:
         data = np.frombuffer(text or b"", np.uint8)
         line = np.cumsum(data == 10)
-        counts = np.bincount(line * n + kinds[data], minlength=n * (int(line[-1]) + 1 if len(line) else 0))
-        counts = counts.reshape(-1, n)[:, :n - 1]
-        size = counts.sum(1)
-        counts, size = counts[size > 0], size[size > 0]
-        shares = counts / size[:, None]
-        own = np.column_stack([shares, size / (counts[:, 3] + 1) / 10, np.log1p(size) / 5])
-        around = np.pad(own, ((1, 1), (0, 0)), mode="edge") if len(own) else np.zeros((2, n + 1))
+        n_lines = int(line[-1]) + 1 if len(line) else 0
+        counts = np.bincount(line * n + kinds[data], minlength=n * n_lines).reshape(-1, n)[:, :n - 1]
+        spaces = hasher.is_space[data]
+        word_line = line[np.flatnonzero(~spaces & np.append(True, spaces[:-1])[:len(spaces)])]
+        words = hasher(text)
+        repeats = np.bincount(word_line[1:][words[1:] == words[:-1]], minlength=n_lines)
+        n_words, size = np.bincount(word_line, minlength=n_lines), np.bincount(line[~spaces], minlength=n_lines)
+        own = np.column_stack([counts / (size + ORDINARY_BYTES)[:, None], repeats / (n_words + ORDINARY_WORDS)])
+        own, size = own[size > 0], size[size > 0]
+        around = np.pad(own, ((1, 1), (0, 0)), mode="edge") if len(own) else np.zeros((2, n))
         parts.append(np.hstack([own, around[:-2], around[2:], np.ones((len(own), 1))]))
         lengths.append(size)
         starts.append(starts[-1] + len(own))
@@ -139,7 +145,7 @@ def fit(texts: list[bytes | None], labels: np.ndarray) -> QualityModel:
     """
     if len(set(labels.tolist())) < 2:
         rate = float(labels.mean()) if len(labels) else 0.5
-        return QualityModel(np.zeros(3 * (len(KINDS) + 2) + 1), np.zeros((2, 2)), np.array([0.0, np.log((rate + 1e-3) / (1 - rate + 1e-3))]), rate)
+        return QualityModel(np.zeros(FEATURES), np.zeros((2, 2)), np.array([0.0, np.log((rate + 1e-3) / (1 - rate + 1e-3))]), rate)
     lines = describe_lines(texts)
     document = np.repeat(np.arange(len(texts)), np.diff(lines.starts))
     target = labels[document].astype(float)

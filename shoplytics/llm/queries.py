@@ -19,6 +19,7 @@ from shoplytics.llm import (
     quality,
     url_filter,
 )
+from shoplytics.llm import personal_data as pii
 from shoplytics.sources.tables import read_table
 
 
@@ -98,3 +99,21 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     table = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data in each document and where it stands."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.train(documents)).drop("text")
+    strict = F.filter("personal_data", lambda s: s["strict"])
+    counts = [_count(strict, kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined(strict), 256).alias("base_sha256"),
+                        _joined(F.col("personal_data")).alias("spans"))
