@@ -4,8 +4,10 @@
         --params params.json --show 50
 
 ``--params`` is a JSON document with startDate, endDate and targetPageFlow
-(jobs that take them).  Without ``--show`` the rows are written as Parquet
-to ``--out``.
+(jobs that take them).  All rows are printed unless ``--show`` names a
+number; with ``--out`` they are written as Parquet to that folder, and
+printed only if ``--show`` asks for it.  Each run stores its results under
+a task id of its own unless the parameters name one.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ import argparse
 import inspect
 
 from shoplytics.plans import batch
+from shoplytics.operators.categories import new_task_id
 from shoplytics.session import build_session
+from shoplytics.sinks.console import print_rows
+from shoplytics.sources.params import load_params
 
 
 def _jobs() -> dict:
@@ -30,7 +35,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--data", required=True, help="folder holding the shop's Parquet tables")
     parser.add_argument("--params", help="JSON job-parameter document or a path to one")
-    parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--show", type=int, default=0, help="print this many rows only")
     parser.add_argument("--out", help="write the rows as Parquet to this folder")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -44,11 +49,13 @@ def main(argv=None) -> None:
     kwargs = {}
     if args.params and "params" in inspect.signature(fn).parameters:
         kwargs["params"] = args.params
+    if "task_id" in inspect.signature(fn).parameters:
+        kwargs["task_id"] = load_params(args.params).task_id or new_task_id()
     result = fn(spark, args.data, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
-        result.show(args.show or 20, truncate=False)
+        print_rows(result, args.show or None)
 
 
 if __name__ == "__main__":

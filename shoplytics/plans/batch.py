@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplytics.functions.times import parse_action_time
 from shoplytics.operators import ads, categories, sessions
-from shoplytics.session import fresh_dir, run_dir
+from shoplytics.session import fresh_dir
 from shoplytics.sinks.tables import read_partitioned, replace_partitions
 from shoplytics.sources import ad_log, catalog
 from shoplytics.sources.actions import in_date_range, timed_actions, typed_actions_with_rejects
@@ -40,7 +41,8 @@ def _clicks_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, name: str) -> str:
-    return run_dir(spark, "results", name)
+    """A new folder for each stored result, so no run reads or replaces another's rows."""
+    return fresh_dir(spark, "results", name)
 
 
 # ---------------------------------------------------------------- action log
@@ -52,8 +54,15 @@ def actions_in_date_range(spark: SparkSession, folder: str, start_date=DATE_RANG
 
 
 def typed_user_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """The action log with real dates and times, null ids and array id lists."""
-    typed, _ = typed_actions_with_rejects(read_actions(spark, folder))
+    """The action log with real dates and times, null ids and array id lists.
+
+    The number of invalid action times goes to a table ``rejects`` of this
+    run; counting them reads that one column only.
+    """
+    actions = read_actions(spark, folder)
+    invalid = F.count_if(parse_action_time(F.col("action_time")).isNull())
+    actions.agg(invalid.alias("rejects")).write.parquet(f"{_results(spark, 'typed_user_actions')}/rejects")
+    typed, _ = typed_actions_with_rejects(actions)
     return typed
 
 
@@ -84,10 +93,10 @@ def category_action_counts(spark: SparkSession, folder: str, params=None) -> Dat
 
 def hot_category_top10(spark: SparkSession, folder: str, params=None, k: int = 10,
                        task_id: str | None = None) -> DataFrame:
-    """Top ``k`` categories, appended to the ``category_top10`` result table as one run.
+    """Top ``k`` categories, stored as one run of the ``category_top10`` result table.
 
-    The table is partitioned by task id; a rerun of the same task id
-    replaces that run only.  Returns the run's rows read back.
+    The table is partitioned by task id and every run has a folder of its
+    own.  Returns the run's rows read back.
     """
     p = load_params(params)
     task_id = task_id or p.task_id or DEFAULT_TASK_ID
@@ -156,7 +165,7 @@ _DAILY_SCHEMA = T.StructType([
 def daily_hot_category_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each day's top ``k`` categories, stored one partition per day.
 
-    A rerun replaces the days it computes and keeps the others.
+    Returns the days of this run, read back.
     """
     ranked = categories.daily_top_categories(read_actions(spark, folder), k)
     path = _results(spark, "daily_category_top10")
@@ -334,8 +343,7 @@ _TOP_ADS_SCHEMA = T.StructType([
 def area_top3_ads_json(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Top-ads JSON lists, stored under their date with one field per area.
 
-    The store is partitioned by date; writing a date replaces its areas'
-    old lists.  Returns the stored lists read back.
+    The store is partitioned by date.  Returns the lists of this run, read back.
     """
     lists = ads.area_top_ads_json(_clicks(spark, folder), k)
     path = _results(spark, "top3_ads_per_day")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(folder)
         return folder.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="shoplytics-")
     sc.setCheckpointDir(folder)
@@ -68,11 +68,3 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below this run's folder."""
     return run_dir(spark, *parts, uuid.uuid4().hex)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few callers that need an OS path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

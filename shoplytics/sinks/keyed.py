@@ -49,10 +49,13 @@ class _BatchStore:
                      [BATCH_COLUMN, *self.partition_cols])
         ensure_table(spark, self.snapshots_path, self.snapshot_schema,
                      [SNAPSHOT_COLUMN, *self.partition_cols])
+        # A snapshot counts once it is named here, which happens after all its days are in place.
+        self.complete_path = f"{path}/complete"
+        self.complete_schema = _with(T.StructType([]), SNAPSHOT_COLUMN)
+        ensure_table(spark, self.complete_path, self.complete_schema, [])
         self._snapshots = sorted(
             r[SNAPSHOT_COLUMN] for r in
-            read_partitioned(spark, self.snapshots_path, self.snapshot_schema)
-            .select(SNAPSHOT_COLUMN).distinct().collect())
+            read_partitioned(spark, self.complete_path, self.complete_schema).distinct().collect())
 
     # -- reading
 
@@ -104,6 +107,8 @@ class _BatchStore:
         state = self._resolve(self._rows_upto(upto, strictly_before=upto), upto)
         replace_partitions(state.withColumn(SNAPSHOT_COLUMN, F.lit(int(upto)).cast("long")),
                            self.snapshots_path, [SNAPSHOT_COLUMN, *self.partition_cols])
+        done = self.spark.createDataFrame([(int(upto),)], self.complete_schema)
+        done.coalesce(1).write.mode("append").parquet(self.complete_path)
         self._snapshots = sorted(set(self._snapshots) | {int(upto)})
 
     def maybe_compact(self, batch_id: int, every: int | None) -> None:

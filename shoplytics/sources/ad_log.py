@@ -19,7 +19,7 @@ FIELD_SEPARATOR = " "
 # A click line: an integer, then four non-empty fields, then optionally a
 # space and anything else.  Splitting on single spaces, a field is non-empty
 # exactly when it holds a character other than a space.
-_CLICK_LINE = r"(?s)^-?[0-9]{1,19}( [^ ]+){4}( .*)?$"
+_CLICK_LINE = r"(?s)^-?[0-9]+( [^ ]+){4}( .*)?\z"
 # Largest epoch-ms value whose microseconds still fit a long.
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
@@ -69,7 +69,7 @@ def reject_records(records: DataFrame) -> DataFrame:
 
 # Why a record is a reject, checked in this order; the first that holds wins.
 REJECT_REASONS = ("missing_line", "too_few_fields", "bad_time", "empty_field")
-_INTEGER_FIELD = r"^-?[0-9]{1,19}$"
+_INTEGER_FIELD = r"^-?[0-9]+\z"
 
 
 def reject_reason(value_col: str = "value") -> Column:

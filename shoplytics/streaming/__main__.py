@@ -30,14 +30,13 @@ def start(job: str, records, spark, work: str, args) -> list:
                                         every)]
     if job == "user_counts":
         return [jobs.start_user_daily_counts(records, jobs.user_count_store(spark, store), cp,
-                                             trigger, every, args.retention)]
+                                             trigger, every)]
     if job == "top_ads":
         return [jobs.start_top_ads(records, jobs.TopAdsStores.at(spark, store), cp, args.k,
-                                   trigger, every, args.retention)]
+                                   trigger, every)]
     if job == "trend":
         return [jobs.start_click_trend(records, jobs.trend_store(spark, store), cp, trigger=trigger,
-                                       show=args.show, compact_every=every,
-                                       retention=args.retention)]
+                                       show=args.show, compact_every=every)]
     if job == "blacklist":
         return jobs.start_blacklist_gate(records, jobs.GateStores.at(spark, store), cp,
                                          args.threshold, trigger, every)
@@ -59,7 +58,6 @@ def main(argv=None) -> None:
     parser.add_argument("--threshold", type=int, default=100)
     parser.add_argument("--k", type=int, default=3)
     parser.add_argument("--compact-every", type=int, default=100)
-    parser.add_argument("--retention", help="watermark delay that expires old state, e.g. '2 days'")
     parser.add_argument("--show", action="store_true", help="print each refreshed trend")
     parser.add_argument("--master")
     args = parser.parse_args(argv)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.functions.times import date_of_epoch_ms, floor_epoch_ms
+from shoplytics.functions.times import floor_epoch_ms
 from shoplytics.operators import ads
+from shoplytics.sinks.console import print_rows
 from shoplytics.sinks.keyed import CounterStore, LogStore, SetStore, ValueStore
 from shoplytics.sinks.merges import add_click_counts
 from shoplytics.sources import ad_log
@@ -115,37 +116,15 @@ def click_count_store(spark: SparkSession, folder: str) -> CounterStore:
     return CounterStore(spark, folder, AD_COUNT_KEYS)
 
 
-def _daily(clicks: DataFrame, retention: str | None) -> tuple[DataFrame, object]:
-    """The day key of a click, as a date, or as a one-day window under a watermark.
-
-    Without ``retention`` the state is never expired and a click however
-    late adds to its own day.  With it, the state of a day is dropped once
-    event time passes the day's end by ``retention``; later clicks of that
-    day are then dropped too, so it is off by default.
-    """
-    if retention is None:
-        return clicks, F.col("date")
-    return clicks.withWatermark("ts", retention), F.window("ts", "1 day").alias("day")
-
-
-def _day_date(df: DataFrame, retention: str | None) -> DataFrame:
-    if retention is None:
-        return df
-    return df.withColumn("date", date_of_epoch_ms(F.unix_millis(F.col("day.start")))).drop("day")
-
-
 def start_user_daily_counts(records: DataFrame, store: ValueStore, checkpoint: str,
                             trigger: dict | None = None,
-                            compact_every: int | None = None,
-                            retention: str | None = None) -> StreamingQuery:
+                            compact_every: int | None = None) -> StreamingQuery:
     """Per (date, ad, user) counts held in checkpointed streaming state.
 
     Update mode emits the keys a batch changed; their new counts replace
-    the stored ones.  State is kept forever unless ``retention`` is set.
+    the stored ones.  State is kept forever, so a late click adds to its own day.
     """
-    clicks, day = _daily(_clicks(records), retention)
-    counts = _day_date(clicks.groupBy(day, "ad_id", "user_id").agg(
-        F.count(F.lit(1)).alias("click_count")), retention)
+    counts = _clicks(records).groupBy("date", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("click_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.put(batch, batch_id)
@@ -175,19 +154,15 @@ class TopAdsStores:
 
 def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k: int = 3,
                   trigger: dict | None = None,
-                  compact_every: int | None = None,
-                  retention: str | None = None) -> StreamingQuery:
+                  compact_every: int | None = None) -> StreamingQuery:
     """Keep each (date, area)'s top ``k`` ads current from running counts.
 
     Streaming state holds the counts; each batch's changed counts are
     stored, and every (date, area) the batch touched is re-ranked over all
     of its stored counts, not only the changed ones, replacing its list.
-    State is kept forever unless ``retention`` is set.
+    State is kept forever, so a late click adds to its own day.
     """
-    clicks, day = _daily(_clicks(records), retention)
-    counts = _day_date(clicks.groupBy(day, "area", "ad_id").agg(
-        F.count(F.lit(1)).alias("click_count")), retention).select(
-        "date", "area", "ad_id", "click_count")
+    counts = _clicks(records).groupBy("date", "area", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -212,18 +187,14 @@ def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k:
 def start_click_trend(records: DataFrame, store: ValueStore, checkpoint: str,
                       window_seconds: int = 60, slide_seconds: int = 10, bucket_seconds: int = 10,
                       trigger: dict | None = None, show: bool = False,
-                      compact_every: int | None = None,
-                      retention: str | None = None) -> StreamingQuery:
+                      compact_every: int | None = None) -> StreamingQuery:
     """Sliding-window click trend by event time, refreshed every batch.
 
-    No watermark by default: a late click updates its own old windows.
-    ``retention`` sets one, so windows older than it leave the state.  Each batch's
+    There is no watermark: a late click updates its own old windows.  Each batch's
     refreshed (window, bucket) counts replace the stored ones, sorted by
     window and ascending bucket; ``show`` also prints them.
     """
     clicks = _clicks(records)
-    if retention is not None:
-        clicks = clicks.withWatermark("ts", retention)
     bucket = F.timestamp_millis(floor_epoch_ms(F.col("epoch_ms"), bucket_seconds * 1000))
     counts = (clicks
               .groupBy(F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"),
@@ -237,7 +208,7 @@ def start_click_trend(records: DataFrame, store: ValueStore, checkpoint: str,
                              <= F.col("window_end"))
         ordered = inside.orderBy("window_end", "bucket_start")
         if show:
-            ordered.show(truncate=False)
+            print_rows(ordered)
         store.put(ordered, batch_id)
         store.maybe_compact(batch_id, compact_every)
 
@@ -267,13 +238,11 @@ class GateStores:
 def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str,
                          threshold: int = ads.DEFAULT_THRESHOLD,
                          trigger: dict | None = None,
-                         compact_every: int | None = None,
-                         retention_days: int | None = None) -> list[StreamingQuery]:
+                         compact_every: int | None = None) -> list[StreamingQuery]:
     """The fraud gate with its counts and bans in checkpointed job state.
 
     Starts two queries: rejects to the quarantine table, and the gate,
     whose admitted counts and new bans go to their stores per batch id.
-    ``retention_days`` lets the state forget old days' counts (never bans).
     """
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
@@ -292,7 +261,7 @@ def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str
 
     rejects = _start(records, "ad_log_rejects", f"{checkpoint}/rejects", trigger, "append",
                      write_rejects)
-    gate = _start(gated_clicks(_clicks(records), threshold, retention_days), "ad_blacklist",
+    gate = _start(gated_clicks(_clicks(records), threshold), "ad_blacklist",
                   f"{checkpoint}/gate", trigger, "append", write_gate)
     return [rejects, gate]
 

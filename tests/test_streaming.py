@@ -109,22 +109,3 @@ def test_decode_stream_partitions_records(spark, work):
                                            ONCE)])
     assert stores.clicks.rows().count() == 9
     assert stores.rejects.rows().count() == 1
-
-
-def test_retention_keeps_counts_within_the_watermark(spark, work):
-    _write_batches(spark, f"{work}/in", [0, 1, 2])
-    users = jobs.user_count_store(spark, f"{work}/users")
-    jobs.run_until_idle([jobs.start_user_daily_counts(_stream(spark, f"{work}/in"), users,
-                                                      f"{work}/cp", ONCE, retention="3 days")])
-    clicks = ad_log.click_rows(fixtures.ad_records(spark))
-    want = ads.ad_user_daily_counts(clicks)
-    got = users.current()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_gate_count_retention_forgets_old_days_but_not_bans():
-    import json as _json
-    from shoplytics.streaming.gate import _count_key, _recent
-    counts = {_count_key(dt.date(2024, 1, d), "a"): d for d in (1, 5, 9, 10)}
-    kept = _recent(counts, 3)
-    assert sorted(_json.loads(k)[0] for k in kept) == ["2024-01-09", "2024-01-10"]
