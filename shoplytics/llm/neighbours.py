@@ -87,6 +87,8 @@ class CentroidGraph:
 
 def tune_ratio(sample: np.ndarray, centroids: np.ndarray, k: int) -> float:
     """The smallest ratio at which sample queries find their neighbours among the rest."""
+    if len(sample) < 2:
+        return 1.0
     queries = sample[:: max(1, len(sample) // 200)]
     near = distances(queries, sample).argsort(1)[:, 1:k + 1]
     home = distances(sample, centroids).argmin(1)

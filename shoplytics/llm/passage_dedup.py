@@ -86,7 +86,11 @@ def _sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sorted neighbours with one seed; the first and last row of a task come out alone."""
+    """Pairs of sorted neighbours with one seed.
+
+    The first and last row of a task also come out alone, the last one
+    with an earlier place of -1.
+    """
     names = ["seed", "id", "version", "place", "before_id", "before_version", "before_place"]
     last = None
     for batch in batches:
@@ -104,7 +108,8 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         after, before = rows.take(pa.array(at + 1)), rows.take(pa.array(at))
         yield from pa.table([*after.columns, *before.columns[1:]], names=names).to_batches()
     if last is not None:
-        yield pa.RecordBatch.from_arrays([*last.columns, *(pa.nulls(1, c.type) for c in last.columns[1:])], names)
+        unknown = [pa.nulls(1, c.type) for c in last.columns[1:-1]]
+        yield pa.RecordBatch.from_arrays([*last.columns, *unknown, pa.array([-1], pa.int32())], names)
 
 
 def _extend(min_words: int) -> Callable:
@@ -161,9 +166,11 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
         "neighbours")
 
     # Two rows per task: the places where the sorted order was cut.
-    edge = Window.orderBy(*order)
-    across = compared.where("before_id is null").select(*order, *[
-        F.lag(c).over(edge).alias(f"before_{c}") for c in order]).where("seed = before_seed").drop("before_seed")
+    edge = Window.orderBy(*order, "before_place")
+    across = (compared.where("before_id is null")
+              .select(*order, F.col("before_place").alias("mark"),
+                      *[F.lag(c).over(edge).alias(f"before_{c}") for c in order])
+              .where("mark is null and seed = before_seed").drop("mark", "before_seed"))
     seeds = (compared.where("before_id is not null").unionByName(across)
              .where("id != before_id or version != before_version or place != before_place")
              .groupBy("id", "version", "before_id", "before_version")
