@@ -10,8 +10,8 @@ step, no later step can lower one and the document is done.
 Documents with equal shingle sets are grouped first.  Bands of equal
 slots then name candidates, full shingle sets confirm them, and
 union-find groups the links.  A band bucket does not expand to all its
-pairs: a few members are compared with the rest, which joins up a group of
-near copies, and then only the members left outside are compared further.
+pairs: one member is compared with the rest, which joins up a group of near
+copies, and then only the members left outside are compared further.
 """
 
 from __future__ import annotations
@@ -22,14 +22,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm.components import connected_components
 from shoplytics.llm.storage import slices, stored
 from shoplytics.llm.words import WordHasher, mix, shingle_hashes, words_of
 
-FIRST_LEADERS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,11 +109,6 @@ def _confirm(shingle_words: int, percent: int) -> Callable:
     return check
 
 
-def _share(column: str) -> Column:
-    """A fixed uniform number in [0, 1) for each id."""
-    return F.shiftrightunsigned(F.xxhash64(column, F.lit(7)), 11) * F.lit(2.0 ** -53)
-
-
 def _pairs(leaders: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` of leaders and members of one bucket that no link has joined yet."""
     lead = leaders.select("band", F.col("id").alias("lead"), F.col("n_shingles").alias("lead_n"),
@@ -162,12 +156,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     members = stored(bands.join(sizes, "band"), "buckets")
     nearby = stored(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    some = members.where(_share("id") * F.col("size") < FIRST_LEADERS)
-    links = _confirmed(_pairs(some, members, percent), nearby, shingle_words, percent)
+    # The order of leaders is the same everywhere, so the buckets of a large group share theirs.
+    leaders = (members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id"), "id", "n_shingles")).alias("lead"))
+               .select("band", "lead.id", "lead.n_shingles", F.col("lead.id").alias("component")))
+    links = _confirmed(_pairs(leaders, members, percent), nearby, shingle_words, percent)
     groups = stored(connected_components(links), "groups")
 
     # Where a bucket still falls into several groups, all outside its largest one meet the others.
-    labelled = (members.where(F.col("size") > FIRST_LEADERS).drop("component")
+    labelled = (members.where("size > 2").drop("component")
                 .join(groups.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
     largest = (labelled.groupBy("band", "component").count().groupBy("band")
