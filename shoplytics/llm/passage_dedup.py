@@ -146,8 +146,8 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """Passages of ``min_words`` words or more that stand earlier in the corpus too.
 
     Returns ``id_col, earlier_id, start, stop, n_words``: each row is a
-    stretch of characters (from 0, end exclusive) of a document that its
-    predecessor among the documents sharing the passage also holds; with
+    stretch of characters (from 0, end exclusive) of a document that an
+    earlier one also holds, of which the nearest is named; with
     these stretches removed only a passage's first copy stays.  Documents
     are ordered by id; words are compared in lower case.  Null, empty and
     shorter texts and rows with a null id have no passages.  Repeated rows
@@ -182,4 +182,5 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
             .join(texts.toDF("before_id", "before_version", "before"), ["before_id", "before_version"])
             .select("id", "before_id", "seeds", "text", "before"))
     return (both.mapInArrow(_extend(min_words), f"id {kind}, before_id {kind}, start int, stop int, n_words int")
-            .distinct().toDF(id_col, "earlier_id", "start", "stop", "n_words"))
+            .groupBy("id", "start", "stop", "n_words").agg(F.max("before_id").alias("earlier_id"))
+            .select(F.col("id").alias(id_col), "earlier_id", "start", "stop", "n_words"))
