@@ -18,7 +18,8 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,9 @@ from pyspark.sql import types as T
 
 from shoplytics.llm.storage import slices
 
-CACHED_WORDS = 500_000
+CACHED_RUNS, CACHED_LETTERS = 500_000, 50
+# Up to so many symbols, a search through all pairs is quicker than a heap.
+SHORT, UNJOINED = 60, 1 << 40
 
 
 def _byte_letters() -> list[str]:
@@ -40,6 +43,22 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+class _Known(dict[str, tuple[int, ...]]):
+    """Remembers the ids of short strings, and works out those it lacks."""
+
+    def __init__(self, work: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        ids = self.work(text)
+        if len(text) <= CACHED_LETTERS:
+            if len(self) >= CACHED_RUNS:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class Tokenizer:
     """A vocabulary with its merge order, its certain cuts and the words seen so far."""
 
@@ -59,7 +78,7 @@ class Tokenizer:
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known_words, self.known_runs = _Known(self._word_ids), _Known(self._run_ids)
 
     def fragments(self, word: str) -> list[str]:
         """Cut a word, written in byte letters, between letters that no token holds side by side."""
@@ -68,6 +87,21 @@ class Tokenizer:
 
     def merge(self, symbols: list[str]) -> list[int]:
         """Join neighbouring symbols, always the pair earliest in the merge order and leftmost."""
+        if len(symbols) > SHORT:
+            return self._merge_long(symbols)
+        ranks = list(map(self.order.get, zip(symbols, symbols[1:]), repeat(UNJOINED)))
+        while ranks and (rank := min(ranks)) != UNJOINED:
+            i = ranks.index(rank)
+            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = self.order.get((symbols[i - 1], symbols[i]), UNJOINED)
+            if i < len(ranks):
+                ranks[i] = self.order.get((symbols[i], symbols[i + 1]), UNJOINED)
+        return list(map(self.ids.__getitem__, symbols))
+
+    def _merge_long(self, symbols: list[str]) -> list[int]:
+        """The same with a heap, whose time hardly grows faster than the number of symbols."""
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         order = self.order
@@ -89,32 +123,38 @@ class Tokenizer:
                         heapq.heappush(heap, (new, left))
         return [self.ids[s] for s in symbols if s]
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
-        ids = self.known.get(word)
-        if ids is None:
-            *inner, last = self.fragments("".join([self.letters[b] for b in word.encode()]))
-            pieces = [list(part) for part in inner] + [[*last[:-1], last[-1] + self.suffix]]
-            ids = tuple(chain.from_iterable(map(self.merge, pieces)))
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
+    def _word_ids(self, word: str) -> tuple[int, ...]:
+        *inner, last = self.fragments("".join([self.letters[b] for b in word.encode()]))
+        pieces = [list(part) for part in inner] + [[*last[:-1], last[-1] + self.suffix]]
+        return tuple(chain.from_iterable(map(self.merge, pieces)))
+
+    def _run_ids(self, run: str) -> tuple[int, ...]:
+        """The ids of all words in a run of text between two spaces."""
+        return tuple(chain.from_iterable(map(self.known_words.__getitem__, self.words.findall(run))))
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> list[int]:
         """The ids of a text; added tokens in it stand for themselves."""
+        ids: list[int] = []
         for part in self.added_pattern.split(text) if self.added_pattern else [text]:
             if part in self.added:
-                yield self.added[part]
+                ids.append(self.added[part])
             elif part:
                 # A capital sigma becomes the same letter everywhere, also at a word's end.
                 plain = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-                yield from chain.from_iterable(map(self.word_ids, self.words.findall(plain)))
+                ids.extend(chain.from_iterable(map(self.known_runs.__getitem__, plain.split(" "))))
+        return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens joined by spaces, in byte letters and with their word ends."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=2)
+def tokenizer_of(description: str) -> Tokenizer:
+    """The tokenizer of a vocabulary, which a worker keeps with its known words for later tasks."""
+    return Tokenizer(description)
+
+
 def read_vocabulary(path: str) -> str:
     """The description in a vocabulary file, which is then sent along with the tasks."""
     return Path(path).read_text(encoding="utf-8")
@@ -143,7 +183,7 @@ def encode(documents: DataFrame, vocabulary: str, text_col: str = "text",
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(shared.value)
+        tokenizer = tokenizer_of(shared.value)
         for batch in slices(batches):
             ids, ends = array("i"), [0]
             for text in batch.columns[-1]:
@@ -160,7 +200,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids",
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(shared.value)
+        tokenizer = tokenizer_of(shared.value)
         for batch in slices(batches):
             texts = [tokenizer.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
                      for ids in batch.columns[-1]]
