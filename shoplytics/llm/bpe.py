@@ -83,7 +83,7 @@ class Tokenizer:
     def fragments(self, word: str) -> list[str]:
         """Cut a word, written in byte letters, between letters that no token holds side by side."""
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
     def merge(self, symbols: list[str]) -> list[int]:
         """Join neighbouring symbols, always the pair earliest in the merge order and leftmost."""
@@ -124,8 +124,10 @@ class Tokenizer:
         return [self.ids[s] for s in symbols if s]
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
-        *inner, last = self.fragments("".join([self.letters[b] for b in word.encode()]))
-        pieces = [list(part) for part in inner] + [[*last[:-1], last[-1] + self.suffix]]
+        if not (word.isascii() and word.isprintable()):
+            word = "".join([self.letters[b] for b in word.encode()])
+        pieces = list(map(list, self.fragments(word)))
+        pieces[-1][-1] += self.suffix
         return tuple(chain.from_iterable(map(self.merge, pieces)))
 
     def _run_ids(self, run: str) -> tuple[int, ...]:
