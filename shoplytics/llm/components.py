@@ -10,7 +10,7 @@ around them can be split by adaptive execution.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,15 +47,22 @@ class UnionFind:
         return both[:, 0], both[:, 1]
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = UnionFind()
-    for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            sets.union(a, b)
-        if len(sets.parent) > MAX_LOCAL_NODES:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, sets.links())), ["u", "v"])
-            sets = UnionFind()
-    yield pa.RecordBatch.from_arrays(list(map(pa.array, sets.links())), ["u", "v"])
+def _contract(most: float) -> Callable:
+    """Reduce links to one per node.
+
+    Sets of more than ``most`` nodes are passed on and forgotten, so a
+    group may come out in parts that later steps have to link again.
+    """
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = UnionFind()
+        for batch in batches:
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sets.union(a, b)
+            if len(sets.parent) > most:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, sets.links())), ["u", "v"])
+                sets = UnionFind()
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, sets.links())), ["u", "v"])
+    return contract
 
 
 def _star_round(links: DataFrame) -> DataFrame:
@@ -84,19 +91,21 @@ def distributed_stars(links: DataFrame) -> DataFrame:
     return current
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, local_nodes: int = MAX_LOCAL_NODES) -> DataFrame:
     """Group nodes that links reach: ``(node, component)`` for every linked node.
 
     ``links`` holds two long columns in any order and direction; repeats
     and self links are allowed, rows with a null are ignored.  The
     component is the smallest node id reachable.  Nodes without a link to
-    another node are absent.
+    another node are absent.  A task holds about ``local_nodes`` nodes,
+    at most twice as many in the last step.
     """
     a, b = links.columns[:2]
     pairs = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v")
-    current = stored(pairs.mapInArrow(_contract, "u long, v long"), "links")
-    if current.count() <= MAX_LOCAL_NODES:
-        current = stored(current.coalesce(1).mapInArrow(_contract, "u long, v long"), "links")
+    current = stored(pairs.mapInArrow(_contract(local_nodes), "u long, v long"), "links")
+    if current.count() <= local_nodes:
+        # Nothing may be forgotten here; the number of links bounds the sets.
+        current = stored(current.coalesce(1).mapInArrow(_contract(float("inf")), "u long, v long"), "links")
     else:
         current = distributed_stars(current)
     roots = current.select(F.col("v").alias("node")).distinct()

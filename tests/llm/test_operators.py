@@ -34,6 +34,18 @@ def test_components_of_chains_and_hubs(spark):
     assert {r.u: r.v for r in stars.collect()} == {i: c for i, c in want.items() if i != c}
 
 
+def test_components_stay_whole_with_more_nodes_than_links(spark):
+    # Each group of three has one link in either half; together they have more nodes than the limit.
+    halves = [spark.createDataFrame([(3 * i + k, 3 * i + k + 1) for i in range(5)], "a long, b long").coalesce(1)
+              for k in (0, 1)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        got = components.connected_components(halves[0].union(halves[1]), local_nodes=10).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.node: r.component for r in got} == {i: i // 3 * 3 for i in range(15)}
+
+
 def test_near_duplicate_documents_equal_brute_force(spark):
     base = words(1, 120)
     texts = [" ".join(base)] * 3 + [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(0, 110, 9)]
