@@ -51,7 +51,17 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
               ("allow", "com/fr/"), ("block", "com/de/")]
-BLOCKED_WORDS = ["spam-farm", "cheap-pills", "free-casino", "adult-cams", "fake-news", "click-bait"]
+# Single words block a host wherever they stand between its dots and hyphens; pairs are harmless apart.
+BLOCKED_WORDS = """
+    casino casinos bet bets betting bookie bookies gamble gambling poker roulette slots jackpot jackpots lottery
+    adult adults porn porno pornos sex sexy xxx nude nudes escort escorts camgirl camgirls webcams erotic erotica
+    ads adserver adservers adserve adclick adclicks advert adverts advertising banners popup popups popunder
+    track tracker trackers tracking clicktrack doubleclick telemetry
+    pill pills viagra cialis steroids
+    spam spams spammer spammers spamming phish phishing malware spyware scam scams clickbait
+    warez keygen keygens torrent torrents payday
+    fake-news click-bait
+""".split()
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from shoplytics.llm import (bpe, components, embedding_dedup, line_dedup, minhash_dedup, mixing, neighbours,
-                            passage_dedup, personal_data, quality, url_filter)
+                            passage_dedup, personal_data, quality, queries, url_filter)
 
 DOCUMENT = "doc_id long, text string, source string, size int, component string, id string"
 
@@ -131,6 +131,16 @@ def test_url_rules(spark):
     assert (got[0].host, got[0].path, got[5].host, got[3].path) == ("a.example.org", "/en/12", "", "")
 
 
+def test_single_words_and_their_variants_block_a_host(spark):
+    # Made-up hosts.
+    bad = ["casino-royal.net", "www.best-casinos.org", "bet.a.com", "easy-betting.com", "adult-films.net", "ads.b.com",
+           "my-tracker.io", "pills-shop.com", "no-spam.net", "click-bait.com"]
+    good = ["alphabet.com", "downloads.org", "backtrack.net", "click.org", "roads.example.com"]
+    df = spark.createDataFrame([(f"https://{host}/casino",) for host in bad + good], "url string")
+    got = url_filter.judge_urls(df, map(url_filter.word_rule, queries.BLOCKED_WORDS)).collect()
+    assert {r.host for r in got if r.verdict == "block"} == set(bad)
+
+
 def test_repeated_lines_go_and_first_copies_stay(spark):
     run = [f"shared line {i}" for i in range(5)]
     texts = ["\n".join(["a", *run, "b"]), "\n".join(["c", *run, "d"]), "\n".join([*run, "e", *run]), None, "",
