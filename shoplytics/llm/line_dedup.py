@@ -3,7 +3,9 @@
 Each document becomes a list of line hashes.  Winnowing hashes every
 ``GRAM`` consecutive lines and keeps the smallest hash of every window as
 a fingerprint, so two documents that share ``GRAM + WINDOW - 1`` lines in
-a row share a fingerprint for certain.  Every fingerprint is matched with
+a row share a fingerprint for certain.  One or two lines of ``LONG_WORDS``
+words or more are fingerprints too, and so is a whole text of one or two
+lines.  Every fingerprint is matched with
 its first place in the corpus, the match is extended line by line both
 ways, and the later run is deleted.  The first copy of a run always stays.
 """
@@ -20,10 +22,16 @@ from shoplytics.llm.storage import stored
 
 GRAM = 2
 WINDOW = 2
+LONG_WORDS = 10
 
 
-def _fingerprints(lines: Column) -> Column:
-    """The places, from 0, of the smallest gram of each window of grams."""
+def _count_words(line: Column) -> Column:
+    trimmed = F.trim(line)
+    return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.translate(trimmed, " ", "")) + 1)
+
+
+def _winnowed(lines: Column) -> Column:
+    """The smallest gram of each window of grams with its place, from 0; null for fewer lines than a window spans."""
     grams = F.transform(F.sequence(F.lit(0), F.size(lines) - GRAM),
                         lambda i: F.xxhash64(*[F.get(lines, i + k) for k in range(GRAM)]))
     windows = F.transform(
@@ -31,7 +39,23 @@ def _fingerprints(lines: Column) -> Column:
         lambda i: F.struct(*[F.get(grams, i + k).alias(f"g{k}") for k in range(WINDOW)], i.alias("i")))
     smallest = F.transform(windows, lambda w: F.least(*[
         F.struct(w[f"g{k}"].alias("gram"), (w["i"] + k).alias("place")) for k in range(WINDOW)]))
-    return F.when(F.size(lines) >= GRAM + WINDOW - 1, F.array_distinct(smallest))
+    return F.when(F.size(lines) >= GRAM + WINDOW - 1, smallest)
+
+
+def _long(lines: Column, words: Column, size: int) -> Column:
+    """Every ``size`` consecutive lines that hold ``LONG_WORDS`` words together."""
+    places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1),
+                      lambda i: sum(F.get(words, i + k) for k in range(size)) >= LONG_WORDS)
+    return F.transform(places, lambda i: F.struct(
+        F.xxhash64(*[F.get(lines, i + k) for k in range(size)]).alias("gram"), i.alias("place")))
+
+
+def _fingerprints(lines: Column, words: Column) -> Column:
+    """``(gram, place)`` of all lines from which a repeated run is found."""
+    whole = F.when((F.size(lines) < GRAM + WINDOW - 1) & F.exists(words, lambda n: n > 0),
+                   F.array(F.struct(F.xxhash64(F.lit("whole"), lines).alias("gram"), F.lit(0).alias("place"))))
+    found = F.array(_winnowed(lines), _long(lines, words, 1), _long(lines, words, 2), whole)
+    return F.array_distinct(F.flatten(F.filter(found, lambda x: x.isNotNull())))
 
 
 def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,11 +87,12 @@ def repeated_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFram
     """
     lines = stored(documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
                    .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
-                           F.transform(F.split(text_col, "\n"), lambda x: F.xxhash64(x)).alias("lines")),
+                           F.transform(F.split(text_col, "\n"), lambda x: F.xxhash64(x)).alias("lines"),
+                           F.transform(F.split(text_col, "\n"), _count_words).alias("words")),
                    "line-hashes").dropDuplicates(["id", "version"])
-    places = (lines.select("id", "version", F.explode(_fingerprints(F.col("lines"))).alias("f"))
+    places = (lines.select("id", "version", F.explode(_fingerprints(F.col("lines"), F.col("words"))).alias("f"))
               .select("id", "version", "f.gram", "f.place"))
-    places = stored(places, "fingerprints")
+    places, lines = stored(places, "fingerprints"), lines.drop("words")
     first = (places.groupBy("gram")
              .agg(F.min(F.struct("id", "version", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
@@ -90,9 +115,10 @@ def repeated_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFram
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         count_col: str = "lines_removed") -> DataFrame:
-    """Delete the lines that repeat a run of three or more lines from earlier in the corpus.
+    """Delete the lines that repeat a run of lines from earlier in the corpus.
 
-    Documents are ordered by id.  Returns the input's columns with the
+    A run has three lines or ``LONG_WORDS`` words at least, or is the whole
+    text of both documents.  Documents are ordered by id.  Returns the input's columns with the
     remaining text and adds the number of removed lines; a column already
     called ``count_col`` is replaced.  A text whose lines all go becomes
     empty.  Null and empty texts, and rows with a null id, stay as they

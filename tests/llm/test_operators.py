@@ -150,6 +150,15 @@ def test_repeated_lines_go_and_first_copies_stay(spark):
     assert [r.lines_removed for r in got] == [0, 5, 10, 0, 0, 0, 5]
 
 
+def test_long_lines_and_whole_short_texts_go_too(spark):
+    long, half = " ".join(words(1, 60)), " ".join(words(2, 6))
+    texts = [f"a\n{long}\nb", f"c\n{long}", f"d\n{half}\n{half} x", f"{half}\n{half} x\ne", "short text", "short text",
+             f"short text\n{half}", "", ""]
+    got = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "c", texts[2], "e", "short text", "", texts[6], "", ""]
+    assert [r.lines_removed for r in got] == [0, 1, 0, 2, 0, 1, 0, 0, 0]
+
+
 def test_repeated_passages_are_found_to_the_word(spark):
     passage = words(7, 50)
     texts = [" ".join([*words(s, 70), *passage, *words(s + 100, 40)]) for s in range(8, 14)]
