@@ -5,8 +5,9 @@ pushed away while they are fitted.  Every vector is listed under its
 nearest centroid, and one near a boundary also under the others that are
 nearly as close.  A graph of the centroids, small enough for memory, finds
 those around a vector.  A query reads the lists whose centroid is at most
-``ratio`` times as far as its nearest one; the ratio is set from queries
-of the sample so that they find what a full search finds.
+``ratio`` times as far as its nearest one, or as the one at which the
+lists so far hold several times the wanted rows; the ratio is set from
+queries of the sample so that they find what a full search finds.
 
 Long lists are cut into blocks, so that a list of many equal vectors is
 searched by many tasks.
@@ -33,6 +34,7 @@ REPLICAS = 3
 BOUNDARY = 1.05
 BLOCK_ROWS = 8_192
 WANTED_RECALL = 0.99
+MARGIN = 4
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -58,9 +60,14 @@ def fit_centroids(sample: np.ndarray, count: int, seed: int = 5, rounds: int = 8
 
 
 class CentroidGraph:
-    """Each centroid linked with its nearest ones, searched from the middle outwards."""
+    """Each centroid linked with its nearest ones, searched from the middle outwards.
 
-    def __init__(self, centroids: np.ndarray) -> None:
+    ``sizes`` are the numbers of distinct rows that the lists add to one
+    another, of which a search wants ``enough``.
+    """
+
+    def __init__(self, centroids: np.ndarray, sizes: np.ndarray, enough: int) -> None:
+        self.sizes, self.enough = sizes, enough
         between = distances(centroids, centroids)
         order = between.argsort(1)[:, :GRAPH_LINKS + 1]
         # A ring through all centroids keeps the graph in one piece.
@@ -68,8 +75,16 @@ class CentroidGraph:
         self.centroids, self.links = centroids, np.hstack([order, ring])
         self.entry = int(between.sum(1).argmin())
 
+    def _reach(self, known: np.ndarray) -> float:
+        """The distance of the nearest centroid, or of the first one at which the lists hold enough."""
+        nearest = known.argmin()
+        if self.sizes[nearest] >= self.enough:
+            return known[nearest]
+        order = known.argsort(kind="stable")
+        return known[order[min(np.searchsorted(self.sizes[order].cumsum(), self.enough), len(order) - 1)]]
+
     def within(self, vector: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Centroids up to ``ratio`` times as far as the nearest, nearest first, with their distances."""
+        """Centroids up to ``ratio`` times as far as the reach, nearest first, with their distances."""
         known = np.full(len(self.centroids), np.inf)
         opened = np.zeros(len(self.centroids), bool)
         front = np.array([self.entry])
@@ -78,9 +93,9 @@ class CentroidGraph:
             new = np.unique(self.links[front])
             new = new[np.isinf(known[new])]
             known[new] = np.sqrt(((self.centroids[new] - vector) ** 2).sum(1))
-            close = known <= max(ratio * known.min(), np.partition(known, min(GRAPH_LINKS, len(known) - 1))[min(GRAPH_LINKS, len(known) - 1)])
+            close = known <= max(ratio * self._reach(known), np.partition(known, min(GRAPH_LINKS, len(known) - 1))[min(GRAPH_LINKS, len(known) - 1)])
             front = np.flatnonzero(close & ~opened & np.isfinite(known))
-        found = np.flatnonzero(known <= ratio * known.min())
+        found = np.flatnonzero(known <= ratio * self._reach(known))
         found = found[known[found].argsort(kind="stable")]
         return found, known[found]
 
@@ -105,10 +120,11 @@ def _matrices(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[
             yield batch.column(0).to_numpy()[fits], np.stack([rows[i] for i in fits])
 
 
-def _listed(centroids: np.ndarray, ratio: float, most: int | None, kind: str) -> Callable:
+def _listed(centroids: np.ndarray, ratio: float, most: int | None, kind: str, sizes: np.ndarray,
+            enough: int) -> Callable:
     """Rows ``(id, list, packed)`` of the lists that each vector belongs to or searches."""
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = CentroidGraph(centroids)
+        graph = CentroidGraph(centroids, sizes, enough)
         for ids, matrix in _matrices(batches, centroids.shape[1]):
             lists = [graph.within(v, ratio)[0][:most] for v in matrix.astype(np.float64)]
             owner = np.repeat(np.arange(len(ids)), [len(x) for x in lists])
@@ -146,8 +162,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, id_col
     first and ties by the smaller id.  A row is never its own neighbour.
     Vectors that are null, empty, zero or hold a null or non-finite
     component take no part, nor do those whose length differs from that of
-    the sample's first vector.  A query gets fewer rows if the lists it
-    reads hold fewer vectors.  Repeated ids count once.  An empty table or
+    the sample's first vector.  A query gets fewer rows only if the table
+    holds fewer others.  Repeated ids count once.  An empty table or
     no queries give an empty result.
     """
     kind = element_type(table, vector_col)
@@ -159,9 +175,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, id_col
     ratio = tune_ratio(sample, centroids, k) * 1.0001
 
     schema = "id long, list int, packed binary"
-    lists = stored(vectors.mapInArrow(_listed(centroids, BOUNDARY, REPLICAS, kind), schema), "posting-lists")
+    lists = stored(vectors.mapInArrow(_listed(centroids, BOUNDARY, REPLICAS, kind, np.zeros(len(centroids)), 0), schema),
+                   "posting-lists")
+    # Each id counts in one of its lists only, so that sums over lists are never too high.
+    sizes = np.zeros(len(centroids))
+    for row in lists.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").agg(F.count("*").alias("n")).collect():
+        sizes[row.list] = row.n
     asked = stored(usable_vectors(queries, id_col, vector_col)
-                   .mapInArrow(_listed(centroids, ratio, None, kind), schema), "queries")
+                   .mapInArrow(_listed(centroids, ratio, None, kind, sizes, MARGIN * k + 1), schema), "queries")
     cuts = (lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
             .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")), "list"))
 

@@ -97,6 +97,15 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert hits >= 0.9 * len(got) and len(got) == 5 * len(range(0, len(good), 20))
 
 
+def test_a_far_vector_has_all_its_neighbours(spark):
+    rows = np.random.default_rng(4).standard_normal((900, 8))
+    rows[0] = 1e4
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    far = np.sqrt(((rows[1:] - rows[0]) ** 2).sum(1))
+    assert [r.vec_id for r in got] == (far.argsort()[:10] + 1).tolist()
+
+
 def test_encoding_equals_the_published_tokenizer(spark):
     from tokenizers import Tokenizer
 
