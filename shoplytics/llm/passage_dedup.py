@@ -4,9 +4,10 @@ A suffix array sorts every position of the corpus by the text that
 follows it.  This one keeps only the positions that hold the smallest
 hash of a window of word sequences, about one in eleven.  The choice
 depends on the words alone, so both copies of a passage of
-``SEED_WORDS + WINDOW - 1`` words keep the same position.  The kept
-suffixes are sorted over the cluster by their first ``SEED_WORDS`` words,
-neighbours that agree in them are compared, and each match is extended
+``SEED_WORDS + WINDOW - 1`` words keep the same position.  Where the first
+``SEED_WORDS`` words of a kept suffix occur again, every passage of the
+wanted length around it is hashed and sorted over the cluster.  Neighbours
+that agree in a whole passage are compared, and each match is extended
 word by word to the left and right.
 """
 
@@ -29,86 +30,114 @@ PIECE_WORDS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"[^\t-\r ]+")
 SUFFIX = "seed long, id {id}, version long, place int"
+PASSAGE = "seed long, passage long, id {id}, version long, place int"
 
 
-def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The smallest or largest of every ``width`` consecutive values."""
-    done = 1
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The place of the first smallest of every ``width`` consecutive values."""
+    at, done = np.arange(len(values)), 1
     while done < width:
         step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
+        left, right = at[:-step], at[step:]
+        at = np.where(values[left] <= values[right], left, right)
         done += step
-    return values
+    return at
 
 
-class SuffixSampler:
-    """Chooses the kept positions of a sequence of word hashes."""
+class PassageHasher:
+    """Hashes every ``min_words`` consecutive words and chooses the position that is kept for them."""
 
-    def __init__(self) -> None:
+    def __init__(self, min_words: int) -> None:
+        self.min_words = min_words
         self.powers = self.inverses = np.ones(1, np.uint64)
 
-    def _seeds(self, words: np.ndarray) -> np.ndarray:
-        """A hash of the ``SEED_WORDS`` words from each position on."""
+    def _hashes(self, words: np.ndarray, width: int) -> np.ndarray:
+        """A hash of the ``width`` words from each position on."""
         if len(words) > len(self.powers):
             n = 2 * len(words)
             one = np.ones(1, np.uint64)
             self.powers = np.concatenate([one, np.cumprod(np.full(n, _BASE, np.uint64))])
             self.inverses = np.concatenate([one, np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self.powers[:len(words)])])
-        return mix((sums[SEED_WORDS:] - sums[:-SEED_WORDS]) * self.inverses[:len(words) - SEED_WORDS + 1])
+        return mix((sums[width:] - sums[:-width]) * self.inverses[:len(words) - width + 1])
 
-    def __call__(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and seeds; sequences too short to hold a passage have none."""
-        overlap, places, seeds = SEED_WORDS + WINDOW - 2, [], []
+    def __call__(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Kept position, its seed and the whole hash of each passage; shorter texts have none."""
+        overlap = self.min_words - 1
+        parts = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
         for start in range(0, max(len(words) - overlap, 0), PIECE_WORDS):
-            found = self._seeds(words[start:start + PIECE_WORDS + overlap])
-            lowest = _slide(found, WINDOW, np.minimum)
-            edge = np.zeros(WINDOW - 1, np.uint64)
-            kept = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), WINDOW, np.maximum) == found)
-            places.append(kept + start)
-            seeds.append(found[kept])
-        if not places:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        places, first = np.unique(np.concatenate(places), return_index=True)
-        return places, np.concatenate(seeds)[first]
-
-
-def _sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher, sampler = WordHasher(), SuffixSampler()
-    for batch in slices(batches):
-        rows = [sampler(hasher(text.as_py())) for text in batch.column(2)]
-        owner = pa.array(np.repeat(np.arange(len(rows)), [len(p) for p, _ in rows]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([s for _, s in rows]).view(np.int64)),
-             batch.column(0).take(owner), batch.column(1).take(owner),
-             pa.array(np.concatenate([p for p, _ in rows]).astype(np.int32))],
-            ["seed", "id", "version", "place"])
+            piece = words[start:start + PIECE_WORDS + overlap]
+            seeds, whole = self._hashes(piece, SEED_WORDS), self._hashes(piece, self.min_words)
+            at = _lowest(seeds, WINDOW)[:len(whole)]
+            parts.append((at + start, seeds[at], whole))
+        places, seeds, whole = map(np.concatenate, zip(*parts))
+        return places, seeds, whole
+
+
+def _sample(min_words: int) -> Callable:
+    """The kept suffixes of each text."""
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, passages = WordHasher(), PassageHasher(min_words)
+        for batch in slices(batches):
+            rows = []
+            for text in batch.column(2):
+                places, seeds, _ = passages(hasher(text.as_py()))
+                places, first = np.unique(places, return_index=True)
+                rows.append((places, seeds[first]))
+            owner = pa.array(np.repeat(np.arange(len(rows)), [len(p) for p, _ in rows]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([s for _, s in rows]).view(np.int64)),
+                 batch.column(0).take(owner), batch.column(1).take(owner),
+                 pa.array(np.concatenate([p for p, _ in rows]).astype(np.int32))],
+                ["seed", "id", "version", "place"])
+    return sample
+
+
+def _passages(min_words: int) -> Callable:
+    """All passages whose kept position is among the given ``places`` of their text."""
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, passages = WordHasher(), PassageHasher(min_words)
+        for batch in slices(batches, 200):
+            rows = []
+            for text, wanted in zip(batch.column(2), batch.column(3)):
+                found = passages(hasher(text.as_py().encode()))
+                again = np.isin(found[0], wanted.values.to_numpy())
+                rows.append([x[again] for x in found])
+            owner = pa.array(np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows]))
+            places, seeds, whole = map(np.concatenate, zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seeds.view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(owner),
+                 batch.column(1).take(owner), pa.array(places.astype(np.int32))],
+                ["seed", "passage", "id", "version", "place"])
+    return hashed
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sorted neighbours with one seed.
+    """Distinct pairs of kept positions from sorted neighbours with one passage.
 
     The first and last row of a task also come out alone, the last one
     with an earlier place of -1.
     """
-    names = ["seed", "id", "version", "place", "before_id", "before_version", "before_place"]
+    names = ["seed", "passage", "id", "version", "place", "before_id", "before_version", "before_place"]
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
         if last is None:
             alone = batch.slice(0, 1)
-            yield pa.RecordBatch.from_arrays([*alone.columns, *(pa.nulls(1, c.type) for c in alone.columns[1:])], names)
+            yield pa.RecordBatch.from_arrays([*alone.columns, *(pa.nulls(1, c.type) for c in alone.columns[2:])], names)
             rows = pa.Table.from_batches([batch])
         else:
             rows = pa.Table.from_batches([last, batch])
         last = batch.slice(batch.num_rows - 1)
-        seeds = rows.column(0).to_numpy()
-        at = np.flatnonzero(seeds[1:] == seeds[:-1])
+        passages = rows.column(1).to_numpy()
+        at = np.flatnonzero(passages[1:] == passages[:-1])
         after, before = rows.take(pa.array(at + 1)), rows.take(pa.array(at))
-        yield from pa.table([*after.columns, *before.columns[1:]], names=names).to_batches()
+        pairs = pa.table([*after.columns[2:], *before.columns[2:]], names=names[2:]).group_by(names[2:]).aggregate([])
+        none = pa.nulls(pairs.num_rows, pa.int64())
+        yield from pa.table([none, none, *pairs.select(names[2:]).columns], names=names).to_batches()
     if last is not None:
-        unknown = [pa.nulls(1, c.type) for c in last.columns[1:-1]]
+        unknown = [pa.nulls(1, c.type) for c in last.columns[2:-1]]
         yield pa.RecordBatch.from_arrays([*last.columns, *unknown, pa.array([-1], pa.int32())], names)
 
 
@@ -159,10 +188,15 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = (documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")))
     suffixes = stored(texts.withColumn("text", F.col("text").cast("binary"))
-                      .mapInArrow(_sample, SUFFIX.format(id=kind)), "suffixes")
-    order = ["seed", "id", "version", "place"]
-    compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours, f"{SUFFIX.format(id=kind)}, before_id {kind}, before_version long, before_place int"),
+                      .mapInArrow(_sample(min_words), SUFFIX.format(id=kind)), "suffixes")
+    again = suffixes.groupBy("seed").count().where("count > 1").select("seed")
+    places = (suffixes.join(again, "seed", "left_semi")
+              .groupBy("id", "version").agg(F.collect_set("place").alias("places")))
+    texts = stored(texts.join(places, ["id", "version"]).dropDuplicates(["id", "version"]), "texts")
+    order = ["seed", "passage", "id", "version", "place"]
+    passages = texts.mapInArrow(_passages(min_words), PASSAGE.format(id=kind))
+    compared = stored(passages.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _neighbours, f"{PASSAGE.format(id=kind)}, before_id {kind}, before_version long, before_place int"),
         "neighbours")
 
     # Two rows per task: the places where the sorted order was cut.
@@ -170,14 +204,13 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     across = (compared.where("before_id is null")
               .select(*order, F.col("before_place").alias("mark"),
                       *[F.lag(c).over(edge).alias(f"before_{c}") for c in order])
-              .where("mark is null and seed = before_seed").drop("mark", "before_seed"))
+              .where("mark is null and passage = before_passage").drop("mark", "before_seed", "before_passage"))
     seeds = (compared.where("before_id is not null").unionByName(across)
              .where("id != before_id or version != before_version or place != before_place")
              .groupBy("id", "version", "before_id", "before_version")
              .agg(F.collect_set(F.struct("place", "before_place")).alias("seeds")))
     seeds = stored(seeds, "seeds")
-    used = seeds.select("id", "version").union(seeds.select("before_id", "before_version")).distinct()
-    texts = stored(texts.join(used, ["id", "version"], "left_semi").dropDuplicates(["id", "version"]), "texts")
+    texts = texts.drop("places")
     both = (seeds.join(texts, ["id", "version"])
             .join(texts.toDF("before_id", "before_version", "before"), ["before_id", "before_version"])
             .select("id", "before_id", "seeds", "text", "before"))

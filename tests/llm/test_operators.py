@@ -177,6 +177,14 @@ def test_repeated_passages_are_found_to_the_word(spark):
     assert all(texts[r.doc_id][r.start:r.stop] == " ".join(passage) for r in got)
 
 
+def test_passages_are_found_past_texts_that_share_less(spark):
+    passage = words(7, 50)
+    shared = [passage, passage[:49], passage[1:], passage]
+    texts = [" ".join([*words(s, 70), *part, *words(s + 100, 40)]) for s, part in enumerate(shared, 20)]
+    got = passage_dedup.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.earlier_id, r.n_words) for r in got] == [(3, 0, 50)]
+
+
 def test_quality_on_held_out_documents():
     # Made-up texts: good ones are plain sentences, bad ones hold symbols, capitals or repeats.
     rng = random.Random(5)
