@@ -5,7 +5,9 @@ strict formats are always found.  Generous patterns propose further,
 overlapping spans.  Boosted trees score these by their format and the
 words before them, and those above a threshold calibrated for each kind
 are added where they do not overlap a span already chosen.  The trees
-learn from the strict spans in a sample of the documents.
+learn from the strict spans in a sample of the documents, rewritten in
+looser formats where they stand, and from dates, article numbers and
+ordinary words put in the same places.
 """
 
 from __future__ import annotations
@@ -83,7 +85,8 @@ def describe(text: str, kind: str, start: int, stop: int) -> list[float]:
     span, number = text[start:stop], digits(text[start:stop])
     groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
     before = text[max(0, start - 25):start]
-    return [KINDS.index(kind), len(span), len(number), len(groups), groups[0], groups[-1], max(groups),
+    ending = re.search("[A-Za-z]*$", span)[0]
+    return [KINDS.index(kind), len(ending), span.count(". "), span.lower().count("dot"), len(span), len(number), len(groups), groups[0], groups[-1], max(groups),
             luhn(number), *(span.count(c) for c in "+(.- /@"),
             *(bool(p.search(before)) for p in _CONTEXT), text[stop:stop + 1].isalnum()]
 
@@ -120,21 +123,58 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> PersonalDataModel:
     return PersonalDataModel(trees, thresholds)
 
 
+def loose_formats(kind: str, span: str) -> list[str]:
+    """A strict span as people also write it, outside the strict formats."""
+    number, groups = digits(span), re.findall("[0-9]+", span)
+    if kind == "email":
+        name, _, site = span.partition("@")
+        return [f"{name} (at) {site.replace('.', ' (dot) ')}", f"{name} [at] {site.replace('.', ' [dot] ')}",
+                f"{name}(at){site}", f"{name} [at] {site}"]
+    if kind == "ip":
+        return [". ".join(groups)]
+    if kind == "card":
+        return [mark.join(re.findall("[0-9]{1,4}", number)) for mark in (".", "/", "  ")]
+    local = groups[1:] if len(groups) > 2 and len("".join(groups[1:])) >= 7 else groups
+    return [span.lstrip("+"), *(mark.join(x) for x in (groups, local) for mark in " -./"),
+            *([f"({local[0]}) {'-'.join(local[1:])}"] if len(local) > 1 else [])]
+
+
+def harmless(kind: str, span: str, before: str) -> list[str]:
+    """What looks like personal data but is none, made from a strict span or the words before it."""
+    if kind == "email":
+        found = re.findall("[A-Za-z]+", before)[-3:]
+        return [f"{found[0]} (at) {found[1]}. {found[2].capitalize()}"] if len(found) == 3 else []
+    n = (digits(span) * 4)[:13]
+    year, month, day = 1950 + int(n[-2:]), 1 + int(n[-3:]) % 12, 1 + int(n[-4:]) % 28
+    return [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{day:02}/{month:02}/{year}",
+            f"{year}-{month:02}-{day:02} {int(n[:2]) % 24:02}.{int(n[2:4]) % 60:02}", f"{year}-{year + 1}",
+            f"978-{n[0]}-{n[1:3]}-{n[3:9]}-{n[9]}", n[:7], n[:10], n]
+
+
+def examples(text: str) -> Iterator[tuple[list[float], float]]:
+    """Descriptions of candidates that rewritten strict spans give, and whether each is right."""
+    for kind, start, stop in strict_spans(text):
+        before, after, span = text[max(0, start - 40):start], text[stop:stop + 10], text[start:stop]
+        written = [(x, True) for x in loose_formats(kind, span)] + [(x, False) for x in harmless(kind, span, before)]
+        for form, personal in written:
+            changed, end = before + form + after, len(before) + len(form)
+            for found in candidates(changed):
+                if found[1] < end and found[2] > len(before):
+                    # A bracket or sign at the edge may belong to the span or not.
+                    same = changed[found[1]:found[2]].strip("(+ ") == form.strip("(+ ")
+                    yield describe(changed, *found), float(personal and same and found[0] == kind)
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, labels = [], []
-        for text in batch.column(0).to_pylist():
-            strict = set(strict_spans(text))
-            for candidate in candidates(text):
-                rows.append(describe(text, *candidate))
-                labels.append(float(candidate in strict))
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64())],
-                                         ["features", "label"])
+        found = [x for text in batch.column(0).to_pylist() for x in examples(text)]
+        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.list_(pa.float64())),
+                                          pa.array([y for _, y in found], pa.float64())], ["features", "label"])
 
 
 def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           rows: int = TRAINING_DOCUMENTS) -> PersonalDataModel:
-    """Fit on the candidates in up to ``rows`` documents."""
+    """Fit on the strict spans in up to ``rows`` documents."""
     ids = documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col)
     sample = sample_rows(documents.select(id_col, text_col), ids, id_col, rows).select(text_col)
     found: pd.DataFrame = (sample.where(F.col(text_col).isNotNull())

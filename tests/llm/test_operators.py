@@ -206,6 +206,18 @@ def test_personal_data_spans(spark):
                       [("phone", "+1 (555) 010-9999")], [], []]
 
 
+def test_personal_data_in_loose_formats(spark):
+    # Made-up addresses and numbers.
+    rng = random.Random(3)
+    texts = [f"{' '.join(words(i, 9))} {rng.choice(['anna', 'b.lee', 'carl7'])}@{rng.choice(['mail', 'post'])}.example.org "
+             f"or {' '.join(words(i + 500, 9))} +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} and so on"
+             for i in range(200)]
+    model = personal_data.train(table(spark, texts))
+    text = "so write to dora (at) site (dot) org or to 415-555-2671 before 2024-05-17 please"
+    assert [(kind, text[a:b]) for kind, a, b, _ in model.spans(text)] == [
+        ("email", "dora (at) site (dot) org"), ("phone", "415-555-2671")]
+
+
 @pytest.mark.parametrize("operator", [
     minhash_dedup.near_duplicates, mixing.mix_sources, line_dedup.drop_repeated_lines, passage_dedup.repeated_passages])
 def test_empty_and_repeated_rows(spark, operator):
