@@ -171,12 +171,20 @@ def fit(texts: list[bytes | None], labels: np.ndarray) -> QualityModel:
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", rows: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit on up to ``rows`` labelled documents, of which very long ones are left out."""
+    """Fit on up to ``rows`` labelled documents; of long ones, on ``TRAINING_LINES`` consecutive filled lines.
+
+    Fails if there are documents but none has a label.
+    """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, label_col)
     sample = sample_rows(documents.select(id_col, text_col), known, id_col, rows)
-    short = F.size(F.split(F.coalesce(text_col, F.lit("")), "\n")) <= TRAINING_LINES
-    found = sample.where(short).select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).alias("label"),
-                                       id_col).toPandas().sort_values(id_col)
+    lines = F.filter(F.split(text_col, "\n"), lambda line: F.trim(line) != "")
+    first = 1 + F.pmod(F.xxhash64(id_col), F.greatest(F.size(lines) - TRAINING_LINES + 1, F.lit(1)))
+    text = (F.when(F.size(lines) > TRAINING_LINES, F.array_join(F.slice(lines, first.cast("int"), TRAINING_LINES), "\n"))
+            .otherwise(F.col(text_col)))
+    found = sample.select(text.cast("binary").alias("text"), F.col(label_col).alias("label"),
+                          id_col).toPandas().sort_values(id_col)
+    if found.empty and not documents.isEmpty():
+        raise ValueError("no document has a quality label to learn from")
     return fit([bytes(t) if t is not None else None for t in found["text"]], found["label"].to_numpy(dtype=np.int64))
 
 

@@ -218,6 +218,17 @@ def test_personal_data_in_loose_formats(spark):
         ("email", "dora (at) site (dot) org"), ("phone", "415-555-2671")]
 
 
+def test_quality_learns_from_long_documents(spark):
+    # Made-up texts of 100 lines.
+    good = ["\n".join(" ".join(words(100 * i + j, 12)) + "." for j in range(100)) for i in range(10)]
+    texts = good + [g.replace(" ", " ### ") for g in good]
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(20)], "doc_id long, quality int")
+    scores = quality.train(table(spark, texts), labels).score([t.encode() for t in texts])
+    assert (scores[:10] >= 0.7).all() and (scores[10:] < 0.3).all()
+    with pytest.raises(ValueError):
+        quality.train(table(spark, texts), labels.limit(0))
+
+
 @pytest.mark.parametrize("operator", [
     minhash_dedup.near_duplicates, mixing.mix_sources, line_dedup.drop_repeated_lines, passage_dedup.repeated_passages])
 def test_empty_and_repeated_rows(spark, operator):
