@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from shoplytics.llm import (
     bpe,
     embedding_dedup,
+    fill_in_middle,
+    inner_product_search,
+    lexical_search,
     line_dedup,
     minhash_dedup,
     mixing,
@@ -127,3 +130,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [_count(strict, kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(strict), 256).alias("base_sha256"),
                         _joined(F.col("personal_data")).alias("spans"))
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    table = read_table(spark, folder, "embeddings")
+    return inner_product_search.top_inner_products(table, table.where("vec_id % 100 = 0"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"),
+                                           read_table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and form of each document's fill-in-the-middle text, with digests of it and of the text restored from it."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    made = fill_in_middle.restored_texts(fill_in_middle.fill_in_middle(documents).drop("text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
