@@ -45,6 +45,8 @@ TOP_ADS_ROWS = _schema(("date", _D), ("area", _S), ("top_ads", _S))
 TREND_ROWS = _schema(("window_end", _TS), ("bucket_start", _TS), ("click_count", _L))
 MEMBER = _schema(("user_id", _S))
 REJECT_ROWS = _schema(("record_id", _L), ("value", _S))
+TOPIC_ROWS = _schema(("kafka_partition", T.IntegerType()), ("offset", _L), ("record_id", _L),
+                     ("arrival_ts", _TS), ("value", _S))
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, output_mode: str,
@@ -97,6 +99,23 @@ def start_decode(records: DataFrame, stores: DecodeStores, checkpoint: str,
     return _start(records, "ad_log_decode", checkpoint, trigger, "append", write)
 
 
+# ------------------------------------------------------------ topic log
+
+
+def topic_log_store(spark: SparkSession, folder: str) -> LogStore:
+    return LogStore(spark, folder, TOPIC_ROWS)
+
+
+def start_topic_log(records: DataFrame, store: LogStore, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Store every record of a replayed topic once, unchanged and in order of offset."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch.sortWithinPartitions("kafka_partition", "offset"), batch_id)
+
+    return _start(records, "topic_log", checkpoint, trigger, "append", write)
+
+
 # ------------------------------------------------------------ running counts
 
 
