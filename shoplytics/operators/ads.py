@@ -98,9 +98,13 @@ def click_trend(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int
     end.  Buckets are counted once, then each count is copied to the few
     windows holding it, so raw clicks are never multiplied.
     """
-    length, slide, size = window_seconds * 1000, slide_seconds * 1000, bucket_seconds * 1000
-    b = floor_epoch_ms(F.col("epoch_ms"), size)
+    b = floor_epoch_ms(F.col("epoch_ms"), bucket_seconds * 1000)
     buckets = clicks.groupBy(b.alias("bucket_ms")).agg(_count())
+    return bucket_windows(buckets, window_seconds * 1000, slide_seconds * 1000, bucket_seconds * 1000)
+
+
+def bucket_windows(buckets: DataFrame, length: int, slide: int, size: int) -> DataFrame:
+    """Copy the counts of (bucket_ms, click_count) to the sliding windows that hold them; all spans in ms."""
     ends = _window_ends(F.col("bucket_ms"), size, length, slide)
     return (buckets.select(F.explode(ends).alias("end_ms"), "bucket_ms", "click_count")
             .select(F.timestamp_millis("end_ms").alias("window_end"),

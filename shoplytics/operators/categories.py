@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.text import id_tokens
@@ -85,6 +85,20 @@ def hot_categories(actions: DataFrame, k: int = 10, task_id: str | None = None)
         F.lit(task_id).alias("task_id"), "category_id", *COUNT_COLUMNS)
 
 
+def rank_changes(earlier_id: str, earlier: DataFrame, later_id: str, later: DataFrame) -> DataFrame:
+    """Each category of two rankings with its place and clicks in both, null where a ranking lacks it.
+
+    The rankings are the few rows that ``hot_categories`` gives.
+    """
+    def placed(ranking: DataFrame, name: str) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(*ranking_order()))
+        return ranking.select("category_id", place.alias(f"{name}_rank"), F.col("click_count").alias(f"{name}_clicks"))
+
+    both = placed(earlier, "earlier").join(placed(later, "later"), "category_id", "full")
+    return both.select("category_id", F.lit(earlier_id).alias("earlier_task_id"), F.lit(later_id).alias("later_task_id"),
+                       "earlier_rank", "later_rank", "earlier_clicks", "later_clicks")
+
+
 def click_rows(actions: DataFrame, *cols: str) -> DataFrame:
     """Click actions with their category as text."""
     return actions.where(is_click()).select(

@@ -1,9 +1,9 @@
 """Batch jobs over the action log and the stored ad-click topic.
 
 Every job takes a SparkSession and the folder holding the shop's Parquet
-tables and returns a DataFrame.  Jobs with a storage step write below the
-session's shared folder (``spark.checkpoint.dir``), in a folder of this
-application run, and return what they read back.
+tables and returns a DataFrame.  Jobs that store results add a run to a
+lasting table below the session's shared folder (``spark.checkpoint.dir``)
+and return that run's rows, read back.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from shoplytics.functions.times import parse_action_time
 from shoplytics.operators import ads, categories, sessions
 from shoplytics.session import fresh_dir, run_dir
-from shoplytics.sinks.tables import read_partitioned, replace_partitions
+from shoplytics.sinks.results import DailyTable, ResultTable
 from shoplytics.sources import ad_log, catalog
 from shoplytics.sources.actions import in_date_range, timed_actions, typed_actions_with_rejects
 from shoplytics.sources.params import JobParams, load_params
@@ -23,6 +23,8 @@ from shoplytics.sources.tables import read_actions, read_ad_records, read_dimens
 
 DEFAULT_TASK_ID = "task-0001"
 DATE_RANGE = ("2026-03-08", "2026-03-21")
+EARLIER_WEEK = ("2026-03-08", "2026-03-14")
+LATER_WEEK = ("2026-03-15", "2026-03-21")
 FRAUD_THRESHOLD = 100
 ACTION_DATABASE = "shop"
 
@@ -40,9 +42,22 @@ def _clicks_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return _clicks(spark, folder, "arrival_ts").withColumn("arrival_ms", F.unix_millis("arrival_ts"))
 
 
-def _results(spark: SparkSession, name: str) -> str:
-    """A new folder for each stored result, so no run reads or replaces another's rows."""
-    return fresh_dir(spark, "results", name)
+def result_table(spark: SparkSession, name: str) -> ResultTable:
+    """The lasting table of a job's results, by the table's name; ``rows()`` reads it."""
+    kind = DailyTable if name in _DAILY_TABLES else ResultTable
+    return kind(spark, name, T.StructType.fromDDL((_RUN_TABLES | _DAILY_TABLES)[name]))
+
+
+_RUN_TABLES = {
+    "category_top10": "category_id string, click_count long, order_count long, pay_count long, task_id string",
+    "category_top10_session_count": "category_id string, session_id string, click_count long, task_id string",
+    "user_action_rejects": "column string, rejects long",
+}
+_DAILY_TABLES = {
+    "daily_category_top10":
+        "rank int, category_id string, click_count long, order_count long, pay_count long, date date",
+    "top3_ads_per_day": "area string, top_ads string, date date",
+}
 
 
 # ---------------------------------------------------------------- action log
@@ -56,12 +71,13 @@ def actions_in_date_range(spark: SparkSession, folder: str, start_date=DATE_RANG
 def typed_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The action log with real dates and times, null ids and array id lists.
 
-    The number of invalid action times goes to a table ``rejects`` of this
-    run; counting them reads that one column only.
+    The number of invalid action times is added to the result table
+    ``user_action_rejects``; counting them reads that one column only.
     """
     actions = read_actions(spark, folder)
     invalid = F.count_if(parse_action_time(F.col("action_time")).isNull())
-    actions.agg(invalid.alias("rejects")).write.parquet(f"{_results(spark, 'typed_user_actions')}/rejects")
+    result_table(spark, "user_action_rejects").append(
+        actions.agg(invalid.alias("rejects")).withColumn("column", F.lit("action_time")))
     typed, _ = typed_actions_with_rejects(actions)
     return typed
 
@@ -93,42 +109,26 @@ def category_action_counts(spark: SparkSession, folder: str, params=None) -> Dat
 
 def hot_category_top10(spark: SparkSession, folder: str, params=None, k: int = 10,
                        task_id: str | None = None) -> DataFrame:
-    """Top ``k`` categories, stored as one run of the ``category_top10`` result table.
-
-    The table is partitioned by task id and every run has a folder of its
-    own.  Returns the run's rows read back.
-    """
+    """Top ``k`` categories, added as one run to the ``category_top10`` result table."""
     p = load_params(params)
     task_id = task_id or p.task_id or DEFAULT_TASK_ID
     top = categories.hot_categories(_actions(spark, folder, p), k, task_id)
-    return _store_run(spark, "category_top10", top, task_id)
+    return result_table(spark, "category_top10").append(top).select(*top.columns)
 
 
-_TOP10_SCHEMA = T.StructType([
-    T.StructField("category_id", T.StringType()),
-    T.StructField("click_count", T.LongType()),
-    T.StructField("order_count", T.LongType()),
-    T.StructField("pay_count", T.LongType()),
-    T.StructField("task_id", T.StringType()),
-])
+def hot_category_rank_changes(spark: SparkSession, folder: str, earlier: tuple[str, str] = EARLIER_WEEK,
+                              later: tuple[str, str] = LATER_WEEK, k: int = 10) -> DataFrame:
+    """How the top ``k`` categories moved from one range of dates to another.
 
-_SESSION_TOP10_SCHEMA = T.StructType([
-    T.StructField("category_id", T.StringType()),
-    T.StructField("session_id", T.StringType()),
-    T.StructField("click_count", T.LongType()),
-    T.StructField("task_id", T.StringType()),
-])
-
-_RUN_SCHEMAS = {"category_top10": _TOP10_SCHEMA,
-                "category_top10_session_count": _SESSION_TOP10_SCHEMA}
-
-
-def _store_run(spark: SparkSession, table: str, rows: DataFrame, task_id: str) -> DataFrame:
-    path = _results(spark, table)
-    schema = _RUN_SCHEMAS[table]
-    replace_partitions(rows.select(*schema.fieldNames()), path, ["task_id"])
-    stored = read_partitioned(spark, path, schema).where(F.col("task_id") == F.lit(task_id))
-    return stored.select("task_id", *[c for c in schema.fieldNames() if c != "task_id"])
+    Each range is ranked as a run of ``hot_category_top10`` under a new
+    task id, which adds it to the stored table; only these two runs are
+    compared.
+    """
+    runs = []
+    for start, end in (earlier, later):
+        task_id = categories.new_task_id()
+        runs += [task_id, hot_category_top10(spark, folder, {"startDate": start, "endDate": end}, k, task_id)]
+    return categories.rank_changes(*runs)
 
 
 def hot_category_session_top10(spark: SparkSession, folder: str, params=None,
@@ -139,7 +139,7 @@ def hot_category_session_top10(spark: SparkSession, folder: str, params=None,
     task_id = task_id or p.task_id or DEFAULT_TASK_ID
     rows = categories.top_sessions_per_category(_actions(spark, folder, p), k_categories,
                                                 k_sessions, task_id)
-    return _store_run(spark, "category_top10_session_count", rows, task_id)
+    return result_table(spark, "category_top10_session_count").append(rows).select(*rows.columns)
 
 
 def category_session_clicks(spark: SparkSession, folder: str, params=None) -> DataFrame:
@@ -152,25 +152,10 @@ def top_category_click_rows(spark: SparkSession, folder: str, params=None, k: in
     return categories.top_category_click_rows(_actions(spark, folder, load_params(params)), k)
 
 
-_DAILY_SCHEMA = T.StructType([
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("category_id", T.StringType()),
-    T.StructField("click_count", T.LongType()),
-    T.StructField("order_count", T.LongType()),
-    T.StructField("pay_count", T.LongType()),
-    T.StructField("date", T.DateType()),
-])
-
-
 def daily_hot_category_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Each day's top ``k`` categories, stored one partition per day.
-
-    Returns the days of this run, read back.
-    """
+    """Each day's top ``k`` categories, which replace those stored for the day."""
     ranked = categories.daily_top_categories(read_actions(spark, folder), k)
-    path = _results(spark, "daily_category_top10")
-    replace_partitions(ranked.select(*_DAILY_SCHEMA.fieldNames()), path, ["date"])
-    return read_partitioned(spark, path, _DAILY_SCHEMA).select(
+    return result_table(spark, "daily_category_top10").replace_days(ranked).select(
         "date", "rank", "category_id", "click_count", "order_count", "pay_count")
 
 
@@ -333,22 +318,10 @@ def area_top3_ads(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return ads.area_top_ads(_clicks(spark, folder), k)
 
 
-_TOP_ADS_SCHEMA = T.StructType([
-    T.StructField("area", T.StringType()),
-    T.StructField("top_ads", T.StringType()),
-    T.StructField("date", T.DateType()),
-])
-
-
 def area_top3_ads_json(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Top-ads JSON lists, stored under their date with one field per area.
-
-    The store is partitioned by date.  Returns the lists of this run, read back.
-    """
+    """Top-ads JSON lists, which replace those stored under their date, one field per area."""
     lists = ads.area_top_ads_json(_clicks(spark, folder), k)
-    path = _results(spark, "top3_ads_per_day")
-    replace_partitions(lists.select(*_TOP_ADS_SCHEMA.fieldNames()), path, ["date"])
-    return read_partitioned(spark, path, _TOP_ADS_SCHEMA).select("date", "area", "top_ads")
+    return result_table(spark, "top3_ads_per_day").replace_days(lists).select("date", "area", "top_ads")
 
 
 def ad_click_buckets(spark: SparkSession, folder: str, bucket_seconds: int = 10) -> DataFrame:

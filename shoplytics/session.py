@@ -58,6 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a result table, the same for every application that shares storage."""
+    return "/".join([shared_dir(spark), _PACKAGE_FOLDER, "tables", name])
+
+
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder that belongs to this application run."""
     app = spark.sparkContext.applicationId

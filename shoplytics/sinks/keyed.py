@@ -95,6 +95,10 @@ class _BatchStore:
     def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
         raise NotImplementedError
 
+    def stored_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored, as they are."""
+        return self._batches(int(batch_id) - 1, int(batch_id)).select(*self.schema.fieldNames())
+
     # -- writing
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.operators import ads
@@ -14,6 +14,15 @@ def add_click_counts(totals: CounterStore, clicks: DataFrame, batch_id: int) ->
     totals.add(ads.ad_click_counts(clicks), batch_id)
 
 
+def distinct_days(keys: DataFrame) -> list[Column]:
+    """The days among a batch's keys, few enough to read, as constants that prune a store's partitions.
+
+    They pass through Python as numbers, since a click may name a year that Python's dates cannot hold.
+    """
+    days = keys.select(F.unix_date("date").alias("day")).distinct().collect()
+    return [F.date_from_unix_date(F.lit(r["day"])) for r in days if r["day"] is not None]
+
+
 def upsert_top_ads(counts: CounterStore, top: ValueStore, clicks: DataFrame, batch_id: int,
                    k: int = 3) -> None:
     """Add one batch to the running (date, area, ad) counts and refresh its keys' lists.
@@ -25,7 +34,7 @@ def upsert_top_ads(counts: CounterStore, top: ValueStore, clicks: DataFrame, bat
     deltas = ads.area_ad_daily_counts(clicks).persist()
     counts.add(deltas, batch_id)
     touched = deltas.select("date", "area").distinct()
-    only = {"date": [r["date"] for r in touched.select("date").distinct().collect()]}
+    only = {"date": distinct_days(touched)}
     full = counts.totals_upto(batch_id, only=only).join(touched, ["date", "area"], "left_semi")
     top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
     deltas.unpersist()

@@ -22,10 +22,9 @@ from shoplytics.functions.times import floor_epoch_ms
 from shoplytics.operators import ads
 from shoplytics.sinks.console import print_rows
 from shoplytics.sinks.keyed import CounterStore, LogStore, SetStore, ValueStore
-from shoplytics.sinks.merges import add_click_counts
+from shoplytics.sinks.merges import add_click_counts, distinct_days
 from shoplytics.sources import ad_log
 from shoplytics.sources.schemas import CLICK_SCHEMA
-from shoplytics.streaming.gate import gated_clicks
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -63,11 +62,6 @@ def _clicks(records: DataFrame, *keep: str) -> DataFrame:
     return ad_log.click_rows(records, *keep)
 
 
-def touched_days(keys: DataFrame) -> list:
-    """The distinct days among a micro-batch's keys: a handful, read to prune store scans."""
-    return [r["date"] for r in keys.select("date").distinct().collect()]
-
-
 # ------------------------------------------------------------ decoding
 
 
@@ -188,7 +182,7 @@ def start_top_ads(records: DataFrame, stores: TopAdsStores, checkpoint: str, k:
         try:
             stores.counts.put(batch, batch_id)
             touched = batch.select("date", "area").distinct()
-            days = touched_days(touched)
+            days = distinct_days(touched)
             full = (stores.counts.current(batch_id, only={"date": days})
                     .join(touched, ["date", "area"], "left_semi"))
             stores.top.put(ads.top_ads_json(ads.rank_area_ads(full, k)), batch_id)
@@ -209,26 +203,24 @@ def start_click_trend(records: DataFrame, store: ValueStore, checkpoint: str,
                       compact_every: int | None = None) -> StreamingQuery:
     """Sliding-window click trend by event time, refreshed every batch.
 
-    There is no watermark: a late click updates its own old windows.  Each batch's
-    refreshed (window, bucket) counts replace the stored ones, sorted by
-    window and ascending bucket; ``show`` also prints them.
+    There is no watermark: a late click updates its own old windows.  State
+    counts each click once, in its bucket; a batch's changed buckets are
+    then copied to the windows that hold them.  These rows replace the
+    stored ones, sorted by window and ascending bucket; ``show`` also
+    prints them.
     """
-    clicks = _clicks(records)
-    bucket = F.timestamp_millis(floor_epoch_ms(F.col("epoch_ms"), bucket_seconds * 1000))
-    counts = (clicks
-              .groupBy(F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"),
-                       bucket.alias("bucket_start"))
-              .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.col("window.end").alias("window_end"), "bucket_start", "click_count"))
+    bucket = floor_epoch_ms(F.col("epoch_ms"), bucket_seconds * 1000)
+    counts = _clicks(records).groupBy(bucket.alias("bucket_ms")).agg(F.count(F.lit(1)).alias("click_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A bucket lies in a window only when it ends by the window's end.
-        inside = batch.where(F.col("bucket_start") + F.expr(f"INTERVAL {bucket_seconds} SECONDS")
-                             <= F.col("window_end"))
-        ordered = inside.orderBy("window_end", "bucket_start")
-        if show:
-            print_rows(ordered)
-        store.put(ordered, batch_id)
+        ordered = (ads.bucket_windows(batch, window_seconds * 1000, slide_seconds * 1000, bucket_seconds * 1000)
+                   .orderBy("window_end", "bucket_start").persist())
+        try:
+            if show:
+                print_rows(ordered)
+            store.put(ordered, batch_id)
+        finally:
+            ordered.unpersist()
         store.maybe_compact(batch_id, compact_every)
 
     return _start(counts, "ad_click_trend", checkpoint, trigger, "update", write)
@@ -244,13 +236,13 @@ def trend_store(spark: SparkSession, folder: str) -> ValueStore:
 @dataclass
 class GateStores:
     blacklist: SetStore
-    admitted: CounterStore
+    admitted: ValueStore
     rejects: LogStore
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "GateStores":
         return cls(SetStore(spark, f"{folder}/blacklist", MEMBER),
-                   CounterStore(spark, f"{folder}/admitted", USER_COUNT_KEYS),
+                   ValueStore(spark, f"{folder}/admitted", ["date", "ad_id", "user_id"], USER_COUNT_ROWS),
                    LogStore(spark, f"{folder}/rejects", REJECT_ROWS))
 
 
@@ -258,30 +250,33 @@ def start_blacklist_gate(records: DataFrame, stores: GateStores, checkpoint: str
                          threshold: int = ads.DEFAULT_THRESHOLD,
                          trigger: dict | None = None,
                          compact_every: int | None = None) -> list[StreamingQuery]:
-    """The fraud gate with its counts and bans in checkpointed job state.
-
-    Starts two queries: rejects to the quarantine table, and the gate,
-    whose admitted counts and new bans go to their stores per batch id.
+    """The fraud gate with its (date, ad, user) counts in checkpointed job state.
+
+    Starts two queries: rejects to the quarantine table, and the gate.  A
+    user's clicks are all admitted up to the batch that bans them, so
+    until then the running count is the admitted count.  Users banned by
+    an earlier batch are dropped from each batch's changed counts; the
+    others' counts replace the stored ones, and those that reach the
+    threshold add a ban.
     """
+    counts = _clicks(records).groupBy("date", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("click_count"))
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
         stores.rejects.append(ad_log.reject_records(batch), batch_id)
 
     def write_gate(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        admitted = batch.join(stores.blacklist.members_before(batch_id), "user_id", "left_anti").persist()
         try:
-            stores.admitted.add(batch.select("date", "ad_id", "user_id",
-                                             F.col("admitted").alias("click_count")), batch_id)
-            stores.blacklist.add(batch.where("banned_now").select("user_id"), batch_id)
+            stores.admitted.put(admitted, batch_id)
+            stores.blacklist.add(admitted.where(F.col("click_count") >= F.lit(threshold)).select("user_id"), batch_id)
         finally:
-            batch.unpersist()
+            admitted.unpersist()
         stores.admitted.maybe_compact(batch_id, compact_every)
         stores.blacklist.maybe_compact(batch_id, compact_every)
 
     rejects = _start(records, "ad_log_rejects", f"{checkpoint}/rejects", trigger, "append",
                      write_rejects)
-    gate = _start(gated_clicks(_clicks(records), threshold), "ad_blacklist",
-                  f"{checkpoint}/gate", trigger, "append", write_gate)
+    gate = _start(counts, "ad_blacklist", f"{checkpoint}/gate", trigger, "update", write_gate)
     return [rejects, gate]
 
 
@@ -317,7 +312,7 @@ def start_stored_blacklist_gate(records: DataFrame, stores: StoredGateStores, ch
         try:
             stores.counts.add(deltas, batch_id)
             touched = deltas.select("date", "ad_id", "user_id")
-            days = touched_days(touched)
+            days = distinct_days(touched)
             totals = (stores.counts.totals_upto(batch_id, only={"date": days})
                       .join(touched, ["date", "ad_id", "user_id"], "left_semi"))
             stores.blacklist.add(totals.where(F.col("click_count") >= F.lit(threshold))

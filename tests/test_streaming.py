@@ -43,7 +43,7 @@ def test_blacklist_gate_in_job_state(spark, work):
     jobs.run_until_idle(jobs.start_blacklist_gate(_stream(spark, f"{work}/in"), stores,
                                                   f"{work}/cp", 3, ONCE, compact_every=2))
     assert {r.user_id for r in stores.blacklist.members().collect()} == {"u1"}
-    admitted = {tuple(r) for r in stores.admitted.totals().collect()}
+    admitted = {tuple(r) for r in stores.admitted.current().collect()}
     assert admitted == {(JAN1, "a1", "u1", 4), (JAN1, "a2", "u2", 2), (JAN1, "a3", "u2", 1),
                         (JAN2, "a2", "u2", 1)}
     assert [r.value for r in stores.rejects.rows().collect()] == ["bad line"]
@@ -102,6 +102,48 @@ def test_top_ads_trend_and_user_counts_equal_batch(spark, work):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_the_trend_is_stored_in_order_and_printed_in_order(spark, work, capsys):
+    _write_batches(spark, f"{work}/in", [0, 1, 2])
+    store = jobs.trend_store(spark, f"{work}/trend")
+    jobs.run_until_idle([jobs.start_click_trend(_stream(spark, f"{work}/in"), store, f"{work}/cp", trigger=ONCE, show=True)])
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("2024")]
+    batches = [[r[0] for r in store.stored_batch(b).collect()] for b in range(3)]
+    assert printed and all(b == sorted(b) for b in batches) and sum(map(len, batches)) == len(printed)
+
+
+# Made-up clicks with times in year 287168 and 500 BC.
+FAR_LINES = ["9000000000000000 north x u1 a1"] * 3 + ["-77946192000000 north x u2 a1", "1704067201000 north c1 u1 a1"]
+
+
+def test_a_click_of_any_year_passes_every_stream(spark, work):
+    records = fixtures.ad_records(spark, [FAR_LINES])
+    records.write.parquet(f"{work}/in/slice-0")
+    top = jobs.TopAdsStores.at(spark, f"{work}/top")
+    gate, stored = jobs.GateStores.at(spark, f"{work}/gate"), jobs.StoredGateStores.at(spark, f"{work}/stored")
+    trend = jobs.trend_store(spark, f"{work}/trend")
+    jobs.run_until_idle([
+        jobs.start_top_ads(_stream(spark, f"{work}/in"), top, f"{work}/c1", 3, ONCE, compact_every=1),
+        *jobs.start_blacklist_gate(_stream(spark, f"{work}/in"), gate, f"{work}/c2", 3, ONCE, compact_every=1),
+        jobs.start_stored_blacklist_gate(_stream(spark, f"{work}/in"), stored, f"{work}/c3", 3, ONCE, compact_every=1),
+        jobs.start_click_trend(_stream(spark, f"{work}/in"), trend, f"{work}/c4", trigger=ONCE, show=True)])
+    clicks = ad_log.click_rows(records)
+    want = ads.area_top_ads_json(clicks, 3)
+    assert top.top.current().exceptAll(want).count() == 0 and top.top.current().count() == 3
+    assert [r.user_id for r in gate.blacklist.members().collect()] == ["u1"]
+    assert [r.user_id for r in stored.blacklist.members().collect()] == ["u1"]
+    assert trend.current().exceptAll(ads.click_trend(clicks)).count() == 0
+
+
+def test_top_ads_upsert_takes_a_click_of_any_year(spark, work):
+    from shoplytics.sinks.keyed import CounterStore, ValueStore
+    from shoplytics.sinks.merges import upsert_top_ads
+    counts = CounterStore(spark, f"{work}/counts", jobs.AREA_COUNT_ROWS_KEYS, partition_cols=["date"])
+    top = ValueStore(spark, f"{work}/top", ["date", "area"], jobs.TOP_ADS_ROWS)
+    clicks = ad_log.click_rows(fixtures.ad_records(spark, [FAR_LINES]))
+    upsert_top_ads(counts, top, clicks, 0)
+    assert top.current().exceptAll(ads.area_top_ads_json(clicks, 3)).count() == 0 and top.current().count() == 3
+
+
 def test_decode_stream_partitions_records(spark, work):
     _write_batches(spark, f"{work}/in", [0, 1, 2])
     stores = jobs.DecodeStores.at(spark, f"{work}/store")
