@@ -102,13 +102,14 @@ def test_top_ads_trend_and_user_counts_equal_batch(spark, work):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_the_trend_is_stored_in_order_and_printed_in_order(spark, work, capsys):
+def test_each_batch_of_the_trend_is_printed_in_order(spark, work, capsys):
     _write_batches(spark, f"{work}/in", [0, 1, 2])
     store = jobs.trend_store(spark, f"{work}/trend")
     jobs.run_until_idle([jobs.start_click_trend(_stream(spark, f"{work}/in"), store, f"{work}/cp", trigger=ONCE, show=True)])
-    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("2024")]
-    batches = [[r[0] for r in store.stored_batch(b).collect()] for b in range(3)]
-    assert printed and all(b == sorted(b) for b in batches) and sum(map(len, batches)) == len(printed)
+    printed = capsys.readouterr().out.split("window_end\tbucket_start\tclick_count\n")[1:]
+    batches = [[line for line in text.splitlines() if line.startswith("2024")] for text in printed]
+    assert [len(b) for b in batches] == [store.stored_batch(b).count() for b in range(3)]
+    assert all(b and b == sorted(b) for b in batches)
 
 
 # Made-up clicks with times in year 287168 and 500 BC.
