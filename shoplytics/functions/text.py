@@ -20,6 +20,11 @@ def is_blank(col: Column) -> Column:
     return ~not_blank(col)
 
 
+def listed_ids(col: Column) -> Column:
+    """All non-empty tokens of a comma-joined list, also white space; null for a null list."""
+    return F.filter(F.split(col, ",", -1), lambda t: t != F.lit(""))
+
+
 def id_tokens(col: Column) -> Column:
     """Split a comma-joined id list into its tokens.
 
@@ -27,5 +32,4 @@ def id_tokens(col: Column) -> Column:
     are kept and nothing is trimmed, so ``' 4'`` stays its own id and
     ``','`` gives an empty array.
     """
-    tokens = F.filter(F.split(col, ",", -1), lambda t: t != F.lit(""))
-    return F.when(not_blank(col), tokens)
+    return F.when(not_blank(col), listed_ids(col))

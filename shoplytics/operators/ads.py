@@ -184,3 +184,21 @@ def blocked_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
             .select("user_id", "blocked_clicks",
                     F.timestamp_millis((F.col("ban_batch") + F.lit(1)) * F.lit(batch_seconds * 1000))
                     .alias("ban_batch_end")))
+
+
+def billable_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Clicks per (date, ad) split into repeats, fraudulent ones and those to bill.
+
+    Clicks equal in instant, area, city, user and ad are one click sent
+    again.  They are counted together by all these fields, so repeats are
+    found however far apart they arrived; a banned user's remaining clicks
+    are all fraudulent.
+    """
+    different = clicks.groupBy("date", "ad_id", "user_id", "epoch_ms", "area", "city").agg(_count())
+    per_user = different.groupBy("date", "ad_id", "user_id").agg(
+        F.sum("click_count").alias("click_count"), F.count(F.lit(1)).alias("once"))
+    banned = per_user.where(F.col("click_count") >= threshold).select("user_id").distinct().withColumn("banned", F.lit(True))
+    fraud = F.sum(F.when(F.col("banned"), F.col("once")).otherwise(0))
+    return (per_user.join(banned, "user_id", "left").groupBy("date", "ad_id")
+            .agg(F.sum("click_count").alias("click_count"), (F.sum("click_count") - F.sum("once")).alias("repeat_count"),
+                 fraud.alias("fraud_count"), (F.sum("once") - fraud).alias("billable_count")))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.functions.times import parse_action_time
-from shoplytics.operators import ads, categories, sessions
+from shoplytics.operators import ads, attribution, categories, keywords, products, sessions, users
 from shoplytics.session import fresh_dir, run_dir
+from shoplytics.sinks.console import print_rows
 from shoplytics.sinks.results import DailyTable, ResultTable
 from shoplytics.sources import ad_log, catalog
 from shoplytics.sources.actions import in_date_range, timed_actions, typed_actions_with_rejects
@@ -56,6 +57,8 @@ _RUN_TABLES = {
 _DAILY_TABLES = {
     "daily_category_top10":
         "rank int, category_id string, click_count long, order_count long, pay_count long, date date",
+    "daily_site_report": "active_users long, new_users long, sessions long, clicks long, orders long, payments long, "
+                         "paying_users long, date date",
     "top3_ads_per_day": "area string, top_ads string, date date",
 }
 
@@ -224,6 +227,53 @@ def page_flow_session_funnel(spark: SparkSession, folder: str, params=None) -> D
     return sessions.funnel_counts(reach_tables, flow)
 
 
+# ---------------------------------------------------------------- users and products
+
+def daily_site_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's daily figures, printed in full and replacing those stored for the day."""
+    report = users.daily_report(read_actions(spark, folder))
+    stored = result_table(spark, "daily_site_report").replace_days(report).select(*report.columns)
+    print_rows(stored.orderBy("date"))
+    return stored
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each first day come back on each later day."""
+    return users.retention_cohorts(read_actions(spark, folder))
+
+
+def user_visits(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits rebuilt from what each user did; a longer pause ends one."""
+    return users.user_visits(read_actions(spark, folder), gap_minutes)
+
+
+def search_keyword_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """For each search keyword, how many searching sessions go on to click and to order."""
+    return keywords.keyword_conversion(read_actions(spark, folder))
+
+
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products with their common orders and their lift over chance."""
+    return products.products_ordered_together(read_actions(spark, folder))
+
+
+def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered products without a later payment, for reminders to their users."""
+    return products.unpaid_orders(read_actions(spark, folder), read_dimension(spark, folder, "user_info"),
+                                  read_dimension(spark, folder, "product_info"))
+
+
+def area_hot_product_top3(spark: SparkSession, folder: str, params=None, k: int = 3) -> DataFrame:
+    """Each area's most clicked products, with the city that clicks them most."""
+    return products.area_top_products(_actions(spark, folder, load_params(params)), read_dimension(spark, folder, "city_info"),
+                                      read_dimension(spark, folder, "product_info"), k)
+
+
+def product_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, how many users go from a click to an order to a payment, and how fast."""
+    return products.purchase_funnel(read_actions(spark, folder))
+
+
 # ---------------------------------------------------------------- catalog
 
 def _database(spark: SparkSession, database: str) -> str:
@@ -324,6 +374,16 @@ def area_top3_ads_json(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     return result_table(spark, "top3_ads_per_day").replace_days(lists).select("date", "area", "top_ads")
 
 
+def ad_payment_attribution(spark: SparkSession, folder: str, lookback_hours: int = 24) -> DataFrame:
+    """Each ad's clicks and the payments credited to it as its users' last click."""
+    return attribution.payments_per_ad(_clicks(spark, folder), read_actions(spark, folder), lookback_hours)
+
+
+def ad_billable_clicks(spark: SparkSession, folder: str, threshold: int = FRAUD_THRESHOLD) -> DataFrame:
+    """Clicks to bill per day and ad, without repeats and fraudulent users."""
+    return ads.billable_clicks(_clicks(spark, folder), threshold)
+
+
 def ad_click_buckets(spark: SparkSession, folder: str, bucket_seconds: int = 10) -> DataFrame:
     """Clicks per ten-second event-time bucket."""
     return ads.click_buckets(_clicks(spark, folder), bucket_seconds)
