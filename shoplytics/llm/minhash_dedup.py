@@ -11,7 +11,9 @@ Documents with equal shingle sets are grouped first.  Bands of equal
 slots then name candidates, full shingle sets confirm them, and
 union-find groups the links.  A band bucket does not expand to all its
 pairs: one member is compared with the rest, which joins up a group of near
-copies, and then only the members left outside are compared further.
+copies.  Members left outside meet the others in blocks, where one count
+over the shingles of a whole block gives their similarities, and only the
+best match with each other group becomes a row.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from shoplytics.llm.storage import slices, stored
 from shoplytics.llm.words import WordHasher, mix, shingle_hashes, words_of
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_ROWS = 256
 
 
 def superminhash(shingles: np.ndarray, slots: int) -> np.ndarray:
@@ -118,10 +121,76 @@ def _pairs(leaders: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
 
 
+def _packed_sets(shingle_words: int) -> Callable:
+    """The sorted shingle hashes of each text, packed."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in slices(batches):
+            sets = [np.unique(shingle_hashes(hasher(text.as_py()), shingle_words)).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+    return pack
+
+
+def best_matches(left: list[np.ndarray], left_groups: np.ndarray, right: list[np.ndarray], right_groups: np.ndarray,
+                 percent: int) -> Iterator[tuple[int, int]]:
+    """For each set on the left, its most similar one in every other group on the right, if similar enough."""
+    sizes = np.array([len(s) for s in right])
+    shingles, owner = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
+    order = shingles.argsort(kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    for i, own in enumerate(left):
+        start, stop = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
+        counts = stop - start
+        at = np.repeat(start - counts.cumsum() + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(owner[at], minlength=len(right))
+        union = len(own) + sizes - common
+        near = np.flatnonzero((100 * common >= percent * union) & (right_groups != left_groups[i]))
+        near = near[np.argsort(-common[near] / union[near], kind="stable")]
+        for j in near[np.unique(right_groups[near], return_index=True)[1]]:
+            yield i, int(j)
+
+
+def _block_links(percent: int) -> Callable:
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for outside, members in zip(batch.column("outside"), batch.column("members")):
+                parts = []
+                for side in (outside.values, members.values):
+                    parts.append(side.field("id").to_numpy())
+                    parts.append([np.frombuffer(s, np.uint64) for s in side.field("shingles").to_pylist()])
+                    parts.append(side.field("component").to_numpy())
+                left_ids, left, left_groups, right_ids, right, right_groups = parts
+                found = np.array(list(best_matches(left, left_groups, right, right_groups, percent)), np.int64).reshape(-1, 2)
+                a, b = left_ids[found[:, 0]], right_ids[found[:, 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    return link
+
+
+def _outside_pairs(open_buckets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``a < b`` that join members outside a bucket's largest group to other groups.
+
+    Buckets with the same leader, as those of one large group have, are
+    taken together, so their members meet once and not once for each band.
+    """
+    lead = open_buckets.groupBy("band").agg(F.min_by("id", F.xxhash64("id")).alias("lead"))
+    flocks = stored(open_buckets.join(lead.hint("merge"), "band").groupBy("lead", "id", "component")
+                    .agg(F.max(F.col("component") != F.col("largest")).alias("out")), "flocks")
+    sets = texts.join(flocks.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _packed_sets(shingle_words), "id long, shingles binary")
+    blocks = flocks.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    dealt = stored(flocks.join(blocks, "lead").join(sets.hint("merge"), "id")
+                   .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")), "flock-sets")
+    packed = F.collect_list(F.struct("id", "component", "shingles"))
+    outside = (dealt.where("out").groupBy("lead", "block", "blocks").agg(packed.alias("outside"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
+    members = dealt.groupBy("lead", "block").agg(packed.alias("members"))
+    return outside.join(members, ["lead", "block"]).mapInArrow(_block_links(percent), "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    joined = stored(pairs, "pairs").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    joined = stored(pairs, "pairs").join(right.hint("merge"), "b").join(left.hint("merge"), "a").select("a", "b", "text_a", "text_b")
     return stored(joined.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "confirmed")
 
 
@@ -154,7 +223,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
              .select("id", "n_shingles", F.explode("bands").alias("band"), F.col("id").alias("component")))
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(sizes, "band"), "buckets")
-    nearby = stored(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
+    nearby = stored(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"), "candidate-texts")
 
     # The order of leaders is the same everywhere, so the buckets of a large group share theirs.
     leaders = (members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id"), "id", "n_shingles")).alias("lead"))
@@ -170,8 +239,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     still_open = stored(labelled.join(largest, "band"), "open-buckets")
-    rest = _confirmed(_pairs(still_open.where("component != largest"), still_open, percent),
-                      nearby, shingle_words, percent)
+    rest = _confirmed(_outside_pairs(still_open, nearby, shingle_words, percent), nearby, shingle_words, percent)
     if not rest.isEmpty():
         groups = stored(connected_components(links.union(rest)), "groups")
 

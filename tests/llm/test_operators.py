@@ -51,6 +51,20 @@ def test_near_duplicate_documents_equal_brute_force(spark):
     texts = [" ".join(base)] * 3 + [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(0, 110, 9)]
     texts += [" ".join(words(s, 80)) for s in range(2, 12)] + [None, "", " \n ", "one", "ONE", "a b c"]
     texts.append(" ".join(words(50, 30_000)))
+    compare_with_brute_force(spark, texts)
+
+
+def test_copies_at_the_edge_of_similarity_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 7)
+    base, rng = words(3, 100), random.Random(3)
+    texts = []
+    for i in range(150):
+        changed = set(rng.sample(range(100), rng.randrange(2, 12)))
+        texts.append(" ".join(f"x{i}-{at}" if at in changed else w for at, w in enumerate(base)))
+    compare_with_brute_force(spark, texts)
+
+
+def compare_with_brute_force(spark, texts):
     got = minhash_dedup.near_duplicates(table(spark, texts), shingle_words=2).collect()
     sets = [minhash_dedup._shingle_set((t or "").encode(), 2) for t in texts]
     groups = components.UnionFind()
