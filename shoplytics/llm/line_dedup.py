@@ -8,12 +8,18 @@ words or more are fingerprints too, and so is a whole text of one or two
 lines.  Every fingerprint is matched with
 its first place in the corpus, the match is extended line by line both
 ways, and the later run is deleted.  The first copy of a run always stays.
+
+The first place may hold less of a run than another earlier copy.  So the
+three-line grams across both ends of a deleted run are looked up among all
+grams, and where one stands earlier the run grows from there, until no end
+moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +86,57 @@ def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["id", "version", "gone"])
 
 
+def _ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Three lines in a row of which some are deleted and some are not, with their place."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            lines = batch.column("lines")[i].values.to_numpy(zero_copy_only=False)
+            deleted = np.zeros(len(lines), np.int64)
+            deleted[batch.column("gone")[i].values.to_numpy(zero_copy_only=False)] = 1
+            covered = deleted[:-2] + deleted[1:-1] + deleted[2:]
+            at = np.flatnonzero((covered > 0) & (covered < 3))
+            own = [pa.array([batch.column(c)[i].as_py()] * len(at), batch.schema.field(c).type) for c in ("id", "version")]
+            yield pa.RecordBatch.from_arrays(
+                [*own, pa.array(at, pa.int32()), *(pa.array(lines[at + k]) for k in range(3))],
+                ["id", "version", "place", "a", "b", "c"])
+
+
+def _deleted(matches: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(id, version, gone)`` from places whose lines stand at ``first`` too, extended both ways.
+
+    Line tables grow with the corpus, so they are never sent to every task.
+    """
+    paired = (matches.groupBy("id", "version", F.col("first.id").alias("first_id"),
+                              F.col("first.version").alias("first_version"))
+              .agg(F.collect_list(F.struct("place", F.col("first.place").alias("first_place"))).alias("matches")))
+    earlier = lines.toDF("first_id", "first_version", "first_lines")
+    pairs = (stored(paired, "line-matches").join(lines.hint("merge"), ["id", "version"])
+             .join(earlier.hint("merge"), ["first_id", "first_version"])
+             .select("id", "version", ((F.col("id") == F.col("first_id"))
+                                       & (F.col("version") == F.col("first_version"))).alias("same"),
+                     "matches", "lines", "first_lines"))
+    kind = lines.schema["id"].dataType.simpleString()
+    return _merged(pairs.mapInArrow(_extend, f"id {kind}, version long, gone array<int>"))
+
+
+def _merged(gone: DataFrame) -> DataFrame:
+    return (gone.groupBy("id", "version")
+            .agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+
+
+def _grown(gone: DataFrame, lines: DataFrame) -> DataFrame:
+    """What an earlier copy of the grams across the ends of deleted runs adds to them."""
+    kind = lines.schema["id"].dataType.simpleString()
+    ends = stored(gone.join(lines.hint("merge"), ["id", "version"])
+                  .mapInArrow(_ends, f"id {kind}, version long, place int, a long, b long, c long"), "run-ends")
+    grams = (lines.where(F.size("lines") > 2)
+             .select("id", "version", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - 3)).alias("place"))
+             .select("id", "version", "place", *[F.get("lines", F.col("place") + k).alias(c) for k, c in enumerate("abc")]))
+    first = (grams.join(ends.select("a", "b", "c").distinct(), ["a", "b", "c"]).groupBy("a", "b", "c")
+             .agg(F.min(F.struct("id", "version", "place")).alias("first")))
+    return _deleted(ends.join(first, ["a", "b", "c"]).where(F.struct("id", "version", "place") > F.col("first")), lines)
+
+
 def repeated_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, version, gone)``: the lines, numbered from 0, that each document repeats from before it.
 
@@ -96,21 +153,14 @@ def repeated_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFram
     first = (places.groupBy("gram")
              .agg(F.min(F.struct("id", "version", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    matches = (places.join(first, "gram").where(F.struct("id", "version", "place") > F.col("first"))
-               .groupBy("id", "version", F.col("first.id").alias("first_id"),
-                        F.col("first.version").alias("first_version"))
-               .agg(F.collect_list(F.struct("place", F.col("first.place").alias("first_place")))
-                    .alias("matches")))
-    earlier = lines.toDF("first_id", "first_version", "first_lines")
-    pairs = (stored(matches, "line-matches").join(lines, ["id", "version"])
-             .join(earlier, ["first_id", "first_version"])
-             .select("id", "version", ((F.col("id") == F.col("first_id"))
-                                       & (F.col("version") == F.col("first_version"))).alias("same"),
-                     "matches", "lines", "first_lines"))
-    kind = documents.schema[id_col].dataType.simpleString()
-    gone = pairs.mapInArrow(_extend, f"id {kind}, version long, gone array<int>")
-    return (gone.groupBy("id", "version")
-            .agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+    matches = places.join(first.hint("merge"), "gram").where(F.struct("id", "version", "place") > F.col("first"))
+    gone = stored(_deleted(matches, lines), "repeated-lines")
+    fresh = gone
+    # Every document that comes back has lost another line, so this ends.
+    while not (more := stored(_grown(fresh, lines), "longer-runs")).isEmpty():
+        gone = stored(_merged(gone.unionByName(more)), "repeated-lines")
+        fresh = gone.join(more.select("id", "version"), ["id", "version"], "left_semi")
+    return gone
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,11 +175,10 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     are.  Repeated rows are one document and lose the same lines.  An
     empty table gives an empty result.
     """
-    gone = stored(repeated_lines(documents, id_col, text_col), "repeated-lines").toDF(
-        "_gone_id", "_gone_version", "_gone")
+    gone = repeated_lines(documents, id_col, text_col).toDF("_gone_id", "_gone_version", "_gone")
     left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     columns = [F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")).alias(text_col)
                if c == text_col else F.col(f"`{c}`") for c in documents.columns if c != count_col]
-    return (documents.join(gone, (F.col(id_col) == F.col("_gone_id"))
+    return (documents.join(gone.hint("merge"), (F.col(id_col) == F.col("_gone_id"))
                            & (F.xxhash64(text_col) == F.col("_gone_version")), "left")
             .select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias(count_col)))

@@ -173,6 +173,37 @@ def test_repeated_lines_go_and_first_copies_stay(spark):
     assert [r.lines_removed for r in got] == [0, 5, 10, 0, 0, 0, 5]
 
 
+def test_runs_end_where_the_longest_earlier_copy_ends(spark):
+    rng = random.Random(9)
+    for _ in range(3):
+        a, b, c, d, e = (f"line {rng.random()}" for _ in range(5))
+        texts = [f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}\n{d}", f"x\n{b}\n{c}\n{d}\n{e}", f"{a}\n{b}\n{c}\n{d}\n{e}", f"{a}\n{b}\n{c}\n{d}\nz"]
+        got = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+        assert got[0].text == texts[0] and got[3].text == "" and got[4].text == "z"
+
+
+def test_repeated_runs_of_three_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    texts = ["\n".join(rng.choices("abcdefgh", k=rng.randrange(0, 14))) for _ in range(60)]
+    seen, must = set(), []
+    for text in texts:
+        lines, covered = text.split("\n"), set()
+        for i in range(len(lines) - 2):
+            gram = tuple(lines[i:i + 3])
+            covered |= {i, i + 1, i + 2} if gram in seen else set()
+            seen.add(gram)
+        must.append(covered)
+    gone = {r.id: set(r.gone) for r in line_dedup.repeated_lines(table(spark, texts), "doc_id", "text").collect()}
+    assert all(covered <= gone.get(i, set()) for i, covered in enumerate(must))
+    # Beyond these, only whole pairs of lines that stand earlier may go.
+    pairs = [set(zip(t.split("\n"), t.split("\n")[1:])) for t in texts]
+    for i, deleted in gone.items():
+        lines = texts[i].split("\n")
+        for at in deleted - must[i]:
+            near = [tuple(lines[k:k + 2]) for k in (at - 1, at) if 0 <= k < len(lines) - 1]
+            assert any(p in earlier for p in near for earlier in pairs[:i + 1]) or texts[i] in texts[:i]
+
+
 def test_long_lines_and_whole_short_texts_go_too(spark):
     long, half = " ".join(words(1, 60)), " ".join(words(2, 6))
     texts = [f"a\n{long}\nb", f"c\n{long}", f"d\n{half}\n{half} x", f"{half}\n{half} x\ne", "short text", "short text",
