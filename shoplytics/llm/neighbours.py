@@ -16,6 +16,7 @@ searched by many tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,12 @@ MARGIN = 4
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distances of all rows of ``a`` to all rows of ``b``, up to rounding."""
+    """Euclidean distances of all rows of ``a`` to all rows of ``b``, up to rounding.
+
+    Taken from the middle of ``b``, as squares of far-off values would round the differences away.
+    """
+    middle = b.mean(0)
+    a, b = a - middle, b - middle
     squares = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
     return np.sqrt(np.maximum(squares, 0))
 
@@ -161,15 +167,27 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, id_col
     Returns ``query_id, rank, id_col, score`` with ranks from 1, nearest
     first and ties by the smaller id.  A row is never its own neighbour.
     Vectors that are null, empty, zero or hold a null or non-finite
-    component take no part, nor do those whose length differs from that of
-    the sample's first vector.  A query gets fewer rows only if the table
-    holds fewer others.  Repeated ids count once.  An empty table or
-    no queries give an empty result.
+    component take no part, and only vectors of the same length meet.  A
+    query gets fewer rows only if the table holds fewer others.  Repeated
+    ids count once.  An empty table or no queries give an empty result.
+
+    Each length among the queries has an index of its own.
     """
     kind = element_type(table, vector_col)
-    vectors = usable_vectors(table, id_col, vector_col)
+    vectors, asked = (usable_vectors(t, id_col, vector_col) for t in (table, queries))
+    lengths = sorted(r[0] for r in asked.select(F.size("vector")).distinct().collect()) or [1]
+    found = reduce(DataFrame.unionByName, [_found_in_index(*(t.where(F.size("vector") == n) for t in (vectors, asked)), k, kind)
+                                           for n in lengths])
+    nearest = Window.partitionBy("query_id").orderBy("score", "id")
+    return (found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+
+
+def _found_in_index(vectors: DataFrame, queries: DataFrame, k: int, kind: str) -> DataFrame:
+    """``(query_id, id, score)`` of the best rows in the lists that each query reads; all vectors have one length."""
     sampled = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas()["vector"].tolist()
-    sample = np.array([v for v in sampled if len(v) == len(sampled[0])] or np.zeros((1, 1)), dtype=np.float64)
+    sample = np.array(sampled or np.zeros((1, 1)), dtype=np.float64)
     wanted = min(MAX_CENTROIDS, max(1, vectors.count() // LIST_ROWS), max(1, len(sample) // 8))
     centroids = fit_centroids(sample, wanted)
     ratio = tune_ratio(sample, centroids, k) * 1.0001
@@ -181,8 +199,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, id_col
     sizes = np.zeros(len(centroids))
     for row in lists.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").agg(F.count("*").alias("n")).collect():
         sizes[row.list] = row.n
-    asked = stored(usable_vectors(queries, id_col, vector_col)
-                   .mapInArrow(_listed(centroids, ratio, None, kind, sizes, MARGIN * k + 1), schema), "queries")
+    asked = stored(queries.mapInArrow(_listed(centroids, ratio, None, kind, sizes, MARGIN * k + 1), schema), "queries")
     cuts = (lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
             .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")), "list"))
 
@@ -192,10 +209,6 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, id_col
                 .withColumn(others[:-1], F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
                 .select("id", "packed", "list", "block", "part"))
     key = ["list", "block", "part"]
-    found = (spread(asked, "parts", "blocks").groupBy(*key)
-             .cogroup(spread(lists, "blocks", "parts").groupBy(*key))
-             .applyInPandas(_search(k, kind), "query_id long, id long, score double"))
-    nearest = Window.partitionBy("query_id").orderBy("score", "id")
-    return (found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    return (spread(asked, "parts", "blocks").groupBy(*key)
+            .cogroup(spread(lists, "blocks", "parts").groupBy(*key))
+            .applyInPandas(_search(k, kind), "query_id long, id long, score double"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![0-9A-Za-z])[(+]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,}+")
-_SPELLED_MAIL = re.compile(r"[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]+)+", re.I)
+_SPELLED_AT = re.compile(r"[(\[]at[)\]]", re.I)
+_SPELLED_SITE = re.compile(r" ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++", re.I)
 _CONTEXT = [re.compile(p, re.I) for p in (r"mail|contact|write", r"\bip\b|host|server|address",
                                           r"card|visa|credit|pay", r"phone|tel|call|fax|mobile")]
 
@@ -74,9 +76,22 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits(m[0])) <= 15]
 
 
+def _spelled_mails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with a spelled-out sign, each looked for around its sign, so that long words cost nothing."""
+    done = 0
+    for sign in _SPELLED_AT.finditer(text):
+        stop = start = sign.start() - (text[sign.start() - 1:sign.start()] == " ")
+        while start > done and text[start - 1] in _LOCAL:
+            start -= 1
+        site = _SPELLED_SITE.match(text, sign.end()) if start < stop else None
+        if site:
+            done = site.end()
+            yield start, done
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans that may be personal data; every number is proposed as each kind that has digits."""
-    found = [("email", *m.span()) for m in _SPELLED_MAIL.finditer(text)] if "at)" in text or "at]" in text else []
+    found = [("email", *span) for span in _spelled_mails(text)]
     return found + [(kind, *m.span()) for m in _NUMBER.finditer(text) for kind in KINDS[1:]]
 
 
@@ -85,8 +100,8 @@ def describe(text: str, kind: str, start: int, stop: int) -> list[float]:
     span, number = text[start:stop], digits(text[start:stop])
     groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
     before = text[max(0, start - 25):start]
-    ending = re.search("[A-Za-z]*$", span)[0]
-    return [KINDS.index(kind), len(ending), span.count(". "), span.lower().count("dot"), len(span), len(number), len(groups), groups[0], groups[-1], max(groups),
+    ending = len(span) - len(span.rstrip(ascii_letters))
+    return [KINDS.index(kind), ending, span.count(". "), span.lower().count("dot"), len(span), len(number), len(groups), groups[0], groups[-1], max(groups),
             luhn(number), *(span.count(c) for c in "+(.- /@"),
             *(bool(p.search(before)) for p in _CONTEXT), text[stop:stop + 1].isalnum()]
 
@@ -100,9 +115,13 @@ class PersonalDataModel(NamedTuple):
         chosen = [(*span, True) for span in strict_spans(text)]
         proposed = candidates(text)
         if proposed:
+            taken = bytearray(len(text))
+            for _, start, stop, _ in chosen:
+                taken[start:stop] = b"\1" * (stop - start)
             scores = self.trees.predict(np.array([describe(text, *c) for c in proposed], dtype=float))
             for score, (kind, start, stop) in sorted(zip(scores.tolist(), proposed), reverse=True):
-                if score >= self.thresholds[kind] and all(stop <= s or e <= start for _, s, e, _ in chosen):
+                if score >= self.thresholds[kind] and taken.find(1, start, stop) < 0:
+                    taken[start:stop] = b"\1" * (stop - start)
                     chosen.append((kind, start, stop, False))
         return sorted(chosen, key=lambda span: (KINDS.index(span[0]), span[1]))
 
@@ -203,7 +222,8 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel, text_col:
     A span has its ``kind``, ``start`` and ``stop`` in characters (end
     exclusive) and whether its format is ``strict``.  All rows and columns
     stay; a column already called ``spans_col`` is replaced.  Null and
-    empty texts have no spans.
+    empty texts have no spans, repeated rows get the same ones, and an
+    empty table gives an empty result.
     """
     kept = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c != spans_col])
     given = kept.select("*", documents[text_col].alias("_given"))

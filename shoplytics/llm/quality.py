@@ -141,12 +141,13 @@ def fit(texts: list[bytes | None], labels: np.ndarray) -> QualityModel:
 
     Lines take their document's label at first.  Lines of bad documents
     that a first model finds clearly good are then taken as good, as bad
-    documents may hold good lines too.
+    documents may hold good lines too.  Without both labels, or without
+    any line, every score is the share of good documents.
     """
-    if len(set(labels.tolist())) < 2:
+    lines = describe_lines(texts)
+    if len(set(labels.tolist())) < 2 or not len(lines.lengths):
         rate = float(labels.mean()) if len(labels) else 0.5
         return QualityModel(np.zeros(FEATURES), np.zeros((2, 2)), np.array([0.0, np.log((rate + 1e-3) / (1 - rate + 1e-3))]), rate)
-    lines = describe_lines(texts)
     document = np.repeat(np.arange(len(texts)), np.diff(lines.starts))
     target = labels[document].astype(float)
     weights = _logistic(lines.features, target, 1.0)
@@ -203,7 +204,8 @@ def score_documents(documents: DataFrame, model: QualityModel, text_col: str = "
 
     All rows and columns stay; a column already called ``score_col`` is
     replaced.  Null, empty and blank texts get the share of good documents
-    in training.  Only the text counts.
+    in training.  Only the text counts, so repeated rows score alike.  An
+    empty table gives an empty result.
     """
     kept = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c != score_col])
     given = kept.select("*", documents[text_col].cast("binary").alias("_given"))

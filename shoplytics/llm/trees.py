@@ -49,14 +49,15 @@ class BoostedTrees(NamedTuple):
     trees: list[Node]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row."""
-        return 1 / (1 + np.exp(-np.clip(self.start + sum(t.predict(x) for t in self.trees), -30, 30)))
+        """The chance of label 1 for each row, also without any tree."""
+        total = np.full(len(x), self.start) + sum(t.predict(x) for t in self.trees)
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
     share = (y.sum() + 0.5) / (len(y) + 1)
     model = BoostedTrees(float(np.log(share / (1 - share))), [])
     for _ in range(TREES if len(y) else 0):
-        p = model.predict(x) * np.ones(len(y))
+        p = model.predict(x)
         model.trees.append(_grow(x, y - p, p * (1 - p), DEPTH))
     return model

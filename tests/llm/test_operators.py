@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -120,6 +121,20 @@ def test_a_far_vector_has_all_its_neighbours(spark):
     assert [r.vec_id for r in got] == (far.argsort()[:10] + 1).tolist()
 
 
+def test_neighbours_of_mixed_lengths_and_far_from_the_origin(spark):
+    rng = np.random.default_rng(8)
+    rows = [[1.0, 2.0, 3.0]] * 2 + (rng.standard_normal((900, 8)) * 0.01 + 1e7).tolist() + [[5.0]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, df.where("vec_id % 50 = 0")).collect()
+    good, hits = np.array(rows[2:-1]), 0
+    for query in range(50, 902, 50):
+        far = np.sqrt(((good - good[query - 2]) ** 2).sum(1))
+        far[query - 2] = np.inf
+        hits += len(set((far.argsort()[:10] + 2).tolist()) & {r.vec_id for r in got if r.query_id == query})
+    assert [(r.vec_id, r.score) for r in got if r.query_id == 0] == [(1, 0.0)]
+    assert len(got) == 1 + 10 * 18 and hits >= 0.97 * 180
+
+
 def test_encoding_equals_the_published_tokenizer(spark):
     from tokenizers import Tokenizer
 
@@ -263,6 +278,29 @@ def test_personal_data_in_loose_formats(spark):
         ("email", "dora (at) site (dot) org"), ("phone", "415-555-2671")]
 
 
+def test_personal_data_without_any_strict_span_to_learn_from(spark):
+    df = table(spark, ["on 2024-05-17 at noon", "call 415-555-2671", None])
+    got = personal_data.find_personal_data(df, personal_data.train(df)).collect()
+    assert [r.personal_data for r in got] == [[], [], []]
+    assert personal_data.find_personal_data(df.limit(0), personal_data.train(df.limit(0))).count() == 0
+
+
+def test_personal_data_in_very_long_texts_takes_little_time(spark):
+    # Made-up addresses and numbers, in texts that took minutes when each candidate met all others.
+    model = personal_data.train(table(spark, [f"{a} a{i}@mail.example.org or +1 (415) 555-{1000 + i} so" for i, a in
+                                              enumerate(words(1, 200))]))
+    start = time.monotonic()
+    found = model.spans("x" * 400_000 + " (at) nowhere; " + "y" * 400_000 + "(at)site.org")
+    assert [s[:1] + s[2:] for s in found] == [("email", 800_027, False)]
+    many = " and ".join(f"+1 (415) 555-{1000 + i % 9000}" for i in range(20_000))
+    assert len(model.spans(many)) == 20_000 and time.monotonic() - start < 60
+
+
+def test_quality_without_a_filled_line_gives_the_share_of_good_ones():
+    scores = quality.fit([b"", b" \n", None, b""], np.array([1, 0, 1, 1])).score([b"some words", b"", None])
+    assert np.allclose(scores, 0.75, atol=0.01)
+
+
 def test_quality_learns_from_long_documents(spark):
     # Made-up texts of 100 lines.
     good = ["\n".join(" ".join(words(100 * i + j, 12)) + "." for j in range(100)) for i in range(10)]
