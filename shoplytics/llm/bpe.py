@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from shoplytics.llm.storage import slices
 
-CACHED_RUNS, CACHED_LETTERS = 500_000, 50
+CACHED_RUNS, CACHED_LETTERS = 250_000, 50
 # Up to so many symbols, a search through all pairs is quicker than a heap.
 SHORT, UNJOINED = 60, 1 << 40
 

@@ -145,8 +145,8 @@ def repeated_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFram
     lines = stored(documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
                    .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                            F.transform(F.split(text_col, "\n"), lambda x: F.xxhash64(x)).alias("lines"),
-                           F.transform(F.split(text_col, "\n"), _count_words).alias("words")),
-                   "line-hashes").dropDuplicates(["id", "version"])
+                           F.transform(F.split(text_col, "\n"), _count_words).alias("words"))
+                   .dropDuplicates(["id", "version"]), "line-hashes")
     places = (lines.select("id", "version", F.explode(_fingerprints(F.col("lines"), F.col("words"))).alias("f"))
               .select("id", "version", "f.gram", "f.place"))
     places, lines = stored(places, "fingerprints"), lines.drop("words")
