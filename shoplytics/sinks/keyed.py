@@ -7,11 +7,12 @@ partition in overwrite mode, so a redelivered batch replaces its earlier
 copy instead of adding to it.  Batch ids are scoped by the store's folder,
 one per query.
 
-Reading the state means resolving every batch written so far.  So that a
-long-running stream does not re-read its whole history each batch,
-``compact(b)`` writes the resolved state as of batch ``b`` as a snapshot;
-reads then take the latest snapshot at or before the batch they need plus
-only the later batch partitions, which partition pruning keeps small.
+So that a long-running stream does not re-read its history each batch,
+``compact(b)`` stores the state as of batch ``b`` as a snapshot.  The
+batches after a snapshot have a folder of their own, so a read lists one
+snapshot and the few batches since, however old the store is.  In stores
+partitioned by day, a snapshot writes only the days that changed since the
+one before, and lists for every day the snapshot that holds it.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplytics.sinks.tables import ensure_table, read_partitioned, replace_partitions
+from shoplytics.sinks.tables import ensure_table, read_partitioned
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_COLUMN = "upto"
+_INDEX = "part string, holder long"
 
 
 def _with(schema: T.StructType, *names: str) -> T.StructType:
@@ -45,8 +47,8 @@ class _BatchStore:
         self.snapshot_schema = _with(schema, BATCH_COLUMN, SNAPSHOT_COLUMN)
         self.batches_path = f"{path}/batches"
         self.snapshots_path = f"{path}/snapshots"
-        ensure_table(spark, self.batches_path, self.stored_schema,
-                     [BATCH_COLUMN, *self.partition_cols])
+        self._made = {self._since(None)}
+        ensure_table(spark, self._since(None), self.stored_schema, [BATCH_COLUMN, *self.partition_cols])
         ensure_table(spark, self.snapshots_path, self.snapshot_schema,
                      [SNAPSHOT_COLUMN, *self.partition_cols])
         # A snapshot counts once it is named here, which happens after all its days are in place.
@@ -56,6 +58,7 @@ class _BatchStore:
         self._snapshots = sorted(
             r[SNAPSHOT_COLUMN] for r in
             read_partitioned(spark, self.complete_path, self.complete_schema).distinct().collect())
+        self._parts: dict[int, dict[str, int]] = {}
 
     # -- reading
 
@@ -65,8 +68,21 @@ class _BatchStore:
             df = df.where(F.col(col).isin(list(values)))
         return df
 
+    def _since(self, snapshot: int | None) -> str:
+        """The folder of the batches between a snapshot and the next one."""
+        return f"{self.batches_path}/since={-1 if snapshot is None else snapshot}"
+
+    def _all_batches(self) -> DataFrame:
+        """The rows that all batches stored, as they are."""
+        return read_partitioned(self.spark, self.batches_path, self.stored_schema)
+
     def _batches(self, after: int | None, upto: int | None, only: dict | None = None) -> DataFrame:
-        df = self._only(read_partitioned(self.spark, self.batches_path, self.stored_schema), only)
+        """The rows of the batches after the snapshot ``after``, which is the latest one at or before ``upto``."""
+        folder = self._since(after)
+        if folder not in self._made:
+            ensure_table(self.spark, folder, self.stored_schema, [BATCH_COLUMN, *self.partition_cols])
+            self._made.add(folder)
+        df = self._only(read_partitioned(self.spark, folder, self.stored_schema), only)
         if after is not None:
             df = df.where(F.col(BATCH_COLUMN) > F.lit(int(after)))
         if upto is not None:
@@ -86,31 +102,61 @@ class _BatchStore:
         rows = self._batches(base, upto, only)
         if base is None:
             return rows
-        snap = (self._only(read_partitioned(self.spark, self.snapshots_path, self.snapshot_schema),
-                           only)
-                .where(F.col(SNAPSHOT_COLUMN) == F.lit(int(base)))
+        return self._only(self._snapshot(base), only).unionByName(rows)
+
+    def _held_days(self, snapshot: int) -> dict[str, int]:
+        """For each partition value of a snapshot, as text, the snapshot that wrote it last."""
+        if snapshot not in self._parts:
+            stored = self.spark.read.schema(_INDEX).parquet(f"{self.path}/index/{SNAPSHOT_COLUMN}={snapshot}")
+            self._parts[snapshot] = {r["part"]: r["holder"] for r in stored.collect()}
+        return self._parts[snapshot]
+
+    def _snapshot(self, snapshot: int) -> DataFrame:
+        """The state that a snapshot stands for, in the stored schema."""
+        if not self.partition_cols:
+            folders = [f"{self.snapshots_path}/{SNAPSHOT_COLUMN}={snapshot}"]
+        else:
+            folders = [f"{self.snapshots_path}/{SNAPSHOT_COLUMN}={holder}/{self.partition_cols[0]}={part}"
+                       for part, holder in self._held_days(snapshot).items()]
+        if not folders:
+            return self.spark.createDataFrame([], self.stored_schema)
+        return (self.spark.read.option("basePath", self.snapshots_path).schema(self.snapshot_schema).parquet(*folders)
                 .select(*self.stored_schema.fieldNames()))
-        return snap.unionByName(rows)
 
     def _resolve(self, rows: DataFrame, as_of: int) -> DataFrame:
         raise NotImplementedError
 
     def stored_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored, as they are."""
-        return self._batches(int(batch_id) - 1, int(batch_id)).select(*self.schema.fieldNames())
+        return self._all_batches().where(F.col(BATCH_COLUMN) == int(batch_id)).select(*self.schema.fieldNames())
 
     # -- writing
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(*self.schema.fieldNames()).withColumn(
             BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-        replace_partitions(rows, self.batches_path, [BATCH_COLUMN, *self.partition_cols])
+        folder = self._since(self._base(None, strictly_before=int(batch_id)))
+        # The whole batch is replaced, also days that a redelivered batch no longer has.
+        (rows.drop(BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_cols).parquet(f"{folder}/{BATCH_COLUMN}={int(batch_id)}"))
 
     def compact(self, upto: int) -> None:
         """Write the state as of batch ``upto`` as a snapshot; safe to repeat."""
-        state = self._resolve(self._rows_upto(upto, strictly_before=upto), upto)
-        replace_partitions(state.withColumn(SNAPSHOT_COLUMN, F.lit(int(upto)).cast("long")),
-                           self.snapshots_path, [SNAPSHOT_COLUMN, *self.partition_cols])
+        before = self._base(upto, strictly_before=upto)
+        rows, held = self._rows_upto(upto, strictly_before=upto), {}
+        if self.partition_cols:
+            part = F.col(self.partition_cols[0])
+            changed = [r[0] for r in self._batches(before, upto).select(part.cast("string")).distinct().collect()]
+            rows = rows.where(part.isin([F.lit(v).cast(self.schema[self.partition_cols[0]].dataType) for v in changed]))
+            held = (self._held_days(before) if before is not None else {}) | dict.fromkeys(changed, int(upto))
+        state = self._resolve(rows, upto)
+        # Written as a folder of its own, so that an empty state leaves one too.
+        (state.select(*self.stored_schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_cols).parquet(f"{self.snapshots_path}/{SNAPSHOT_COLUMN}={int(upto)}"))
+        if self.partition_cols:
+            (self.spark.createDataFrame(list(held.items()), _INDEX).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path}/index/{SNAPSHOT_COLUMN}={int(upto)}"))
+            self._parts[int(upto)] = held
         done = self.spark.createDataFrame([(int(upto),)], self.complete_schema)
         done.coalesce(1).write.mode("append").parquet(self.complete_path)
         self._snapshots = sorted(set(self._snapshots) | {int(upto)})
@@ -152,7 +198,7 @@ class SetStore(_BatchStore):
 
     def stored(self) -> DataFrame:
         """The rows the batches stored, as they are; each member appears once."""
-        return self._batches(None, None).select(*self.keys)
+        return self._all_batches().select(*self.keys)
 
 
 class CounterStore(_BatchStore):
@@ -232,4 +278,4 @@ class LogStore(_BatchStore):
         self._write(rows, batch_id)
 
     def rows(self) -> DataFrame:
-        return self._batches(None, None).select(*self.schema.fieldNames())
+        return self._all_batches().select(*self.schema.fieldNames())

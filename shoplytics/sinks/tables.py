@@ -1,10 +1,4 @@
-"""Parquet result tables whose writes replace exactly the partitions they touch.
-
-A write overwrites only the partition values present in its rows (dynamic
-partition overwrite), so rerunning a run id, a day or a stream batch id
-replaces that slice and leaves everything else, which makes retries and
-replays idempotent without a transactional table format.
-"""
+"""Parquet tables with declared schemas and partition columns."""
 
 from __future__ import annotations
 
@@ -14,16 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .parquet(path))
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by ``replace_partitions`` with its declared schema.
+    """Read a partitioned table with its declared schema.
 
     The schema includes the partition columns, so their types are not
     guessed from folder names.

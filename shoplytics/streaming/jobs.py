@@ -126,7 +126,7 @@ def start_click_counts(records: DataFrame, totals: CounterStore, checkpoint: str
 
 
 def click_count_store(spark: SparkSession, folder: str) -> CounterStore:
-    return CounterStore(spark, folder, AD_COUNT_KEYS)
+    return CounterStore(spark, folder, AD_COUNT_KEYS, partition_cols=["date"])
 
 
 def start_user_daily_counts(records: DataFrame, store: ValueStore, checkpoint: str,
@@ -147,7 +147,7 @@ def start_user_daily_counts(records: DataFrame, store: ValueStore, checkpoint: s
 
 
 def user_count_store(spark: SparkSession, folder: str) -> ValueStore:
-    return ValueStore(spark, folder, ["date", "ad_id", "user_id"], USER_COUNT_ROWS)
+    return ValueStore(spark, folder, ["date", "ad_id", "user_id"], USER_COUNT_ROWS, partition_cols=["date"])
 
 
 # ------------------------------------------------------------ top ads

@@ -82,3 +82,29 @@ def test_day_partitions_prune_reads_to_the_touched_days(spark):
     assert filters and all(re.search(r"\(date#\d+ = 2026-03-04\)", f) for f in filters)
     assert {tuple(r) for r in store.totals().collect()} == {
         (dt.date(2026, 3, d), "a", "u", 6) for d in range(1, 6)}
+
+
+def test_reads_list_one_snapshot_and_the_batches_since(spark):
+    import datetime as dt
+    from shoplytics.streaming.jobs import USER_COUNT_KEYS
+    store = CounterStore(spark, _folder(), USER_COUNT_KEYS, partition_cols=["date"])
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    for b in range(9):
+        days = [first, second] if b == 0 else [second]
+        store.add(spark.createDataFrame([(d, "a", "u", 1) for d in days],
+                                        "date date, ad_id string, user_id string, click_count long"), b)
+        store.maybe_compact(b, 2)
+    assert {tuple(r) for r in store.totals().collect()} == {(first, "a", "u", 1), (second, "a", "u", 9)}
+    files = store.totals().inputFiles()
+    assert len(files) == 2, "one file for each day of the snapshot"
+    assert {f.split("upto=")[1].split("/")[0] for f in files} == {"0", "8"}, "an unchanged day is not written again"
+
+
+def test_a_redelivered_batch_loses_the_days_it_no_longer_has(spark):
+    import datetime as dt
+    from shoplytics.streaming.jobs import USER_COUNT_KEYS
+    store = CounterStore(spark, _folder(), USER_COUNT_KEYS, partition_cols=["date"])
+    kind = "date date, ad_id string, user_id string, click_count long"
+    store.add(spark.createDataFrame([(dt.date(2026, 3, d), "a", "u", 1) for d in (1, 2)], kind), 1)
+    store.add(spark.createDataFrame([(dt.date(2026, 3, 2), "a", "u", 1)], kind), 1)
+    assert [r.date.day for r in store.totals().collect()] == [2]
