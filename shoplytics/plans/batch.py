@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.functions.times import parse_action_time
-from shoplytics.operators import ads, attribution, categories, keywords, products, sessions, users
+from shoplytics.operators import (ads, attribution, categories, keywords, products, profiles, recommendations, sessions,
+                                  users)
 from shoplytics.session import fresh_dir, run_dir
 from shoplytics.sinks.console import print_rows
 from shoplytics.sinks.results import DailyTable, ResultTable
@@ -274,6 +275,22 @@ def product_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return products.purchase_funnel(read_actions(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str, n: int = 20, k: int = 10) -> DataFrame:
+    """``k`` products for each customer that they have not ordered, by what similar customers ordered."""
+    return recommendations.recommendations(read_actions(spark, folder), read_dimension(spark, folder, "product_info"), n, k)
+
+
+def user_profiles(spark: SparkSession, folder: str, threshold: int = FRAUD_THRESHOLD) -> DataFrame:
+    """One profile per user: registration, activity in the shop, home city and ad clicks."""
+    return profiles.user_profiles(read_actions(spark, folder), read_dimension(spark, folder, "user_info"),
+                                  read_dimension(spark, folder, "city_info"), _clicks(spark, folder), threshold)
+
+
+def user_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """All users in ``k`` segments of similar shopping activity."""
+    return profiles.user_segments(read_actions(spark, folder), k)
+
+
 # ---------------------------------------------------------------- catalog
 
 def _database(spark: SparkSession, database: str) -> str:

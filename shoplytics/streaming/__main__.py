@@ -4,7 +4,7 @@
         --work /shared/shoplytics/blacklist --trigger "5 seconds"
 
 ``--files DIR`` reads topic records landing as Parquet files instead of
-Kafka.  Stores live in ``--work``/store and the checkpoint in
+Kafka; ``action_ingest`` reads files of the action log there.  Stores live in ``--work``/store and the checkpoint in
 ``--work``/checkpoint, so rerunning the same command resumes the job.
 """
 
@@ -14,15 +14,18 @@ import argparse
 
 from shoplytics.session import build_session
 from shoplytics.streaming import jobs
+from shoplytics.streaming.action_log import IngestStores, read_action_files, start_action_ingest
 from shoplytics.streaming.sources import read_ad_record_files, read_ad_topic
 
-JOBS = ["decode", "click_counts", "user_counts", "top_ads", "trend", "blacklist", "stored_blacklist"]
+JOBS = ["action_ingest", "decode", "click_counts", "user_counts", "top_ads", "trend", "blacklist", "stored_blacklist"]
 
 
 def start(job: str, records, spark, work: str, args) -> list:
     store, cp = f"{work}/store", f"{work}/checkpoint"
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
     every = args.compact_every
+    if job == "action_ingest":
+        return [start_action_ingest(records, IngestStores.at(spark, store), cp, trigger)]
     if job == "decode":
         return [jobs.start_decode(records, jobs.DecodeStores.at(spark, store), cp, trigger)]
     if job == "click_counts":
@@ -61,9 +64,13 @@ def main(argv=None) -> None:
     parser.add_argument("--show", action="store_true", help="print each refreshed trend")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.job == "action_ingest" and args.kafka:
+        parser.error("action_ingest reads --files")
 
     spark = build_session(app_name=f"shoplytics-{args.job}", master=args.master)
-    if args.kafka:
+    if args.job == "action_ingest":
+        records = read_action_files(spark, args.files)
+    elif args.kafka:
         records = read_ad_topic(spark, args.kafka, args.topic, args.starting_offsets)
     else:
         records = read_ad_record_files(spark, args.files, None)
