@@ -24,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ class Tokenizer:
         self.neighbours = {a + b for token in inside for a, b in zip(token, token[1:])}
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.added = added
-        self.tokens = {i: t for t, i in chain(self.ids.items(), added.items())}
+        tokens = {i: t for t, i in chain(self.ids.items(), added.items())}
+        self.token_ids, self.tokens = pa.array(tokens, pa.int32()), pa.array(tokens.values(), pa.string())
         longest_first = sorted(added, key=len, reverse=True)
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -146,9 +148,13 @@ class Tokenizer:
                 ids.extend(chain.from_iterable(map(self.known_runs.__getitem__, plain.split(" "))))
         return ids
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens joined by spaces, in byte letters and with their word ends."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """For each list of ids, its tokens joined by spaces, in byte letters and with their word ends."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int32)
+        tokens = self.tokens.take(pc.index_in(ids.flatten(), self.token_ids))
+        if tokens.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), tokens), " ")
 
 
 @lru_cache(maxsize=2)
@@ -204,7 +210,5 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids",
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(shared.value)
         for batch in slices(batches):
-            texts = [tokenizer.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
-                     for ids in batch.columns[-1]]
-            yield _with_column(batch, pa.array(texts, pa.string()), text_col)
+            yield _with_column(batch, tokenizer.decode(batch.columns[-1]), text_col)
     return _apply(encoded, ids_col, text_col, T.StringType(), work)
