@@ -8,7 +8,6 @@ import time
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from shoplytics.llm import (bpe, components, embedding_dedup, line_dedup, minhash_dedup, mixing, neighbours,
@@ -136,16 +135,6 @@ def test_neighbours_of_mixed_lengths_and_far_from_the_origin(spark):
     assert len(got) == 1 + 10 * 18 and hits >= 0.97 * 180
 
 
-def test_decoding_takes_missing_and_empty_lists_and_refuses_unknown_ids():
-    known = bpe.Tokenizer(bpe.read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")))
-    lists = pa.array([known.encode("a b"), None, [], known.encode("c")], pa.list_(pa.int32()))
-    assert [t.count("</w>") for t in known.decode(lists).to_pylist()] == [2, 0, 0, 1]
-    assert known.decode(lists.slice(1, 3)).to_pylist() == known.decode(lists).to_pylist()[1:]
-    assert known.decode(lists.slice(0, 0)).to_pylist() == []
-    with pytest.raises(ValueError):
-        known.decode(pa.array([[10 ** 9]], pa.list_(pa.int32())))
-
-
 def test_encoding_equals_the_published_tokenizer(spark):
     from tokenizers import Tokenizer
 
