@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.times import parse_action_time
+from shoplytics.functions.times import floor_div, parse_action_time
 from shoplytics.sources.actions import KIND_CLICK, KIND_ORDER, KIND_PAY, action_kind
 
 
@@ -60,27 +60,30 @@ def retention_cohorts(actions: DataFrame) -> DataFrame:
 def user_visits(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's visits: runs of actions no more than ``gap_minutes`` apart, whatever their session ids.
 
-    Actions of one second and session are counted together first.  What is
-    left to order for a single user is bounded by the seconds of the log,
-    however many actions a crawler sends.
+    Time is cut into slots as long as the gap, so a user's actions of one
+    slot always belong to one visit.  Only the slots are put in order for
+    each user: their number is bounded by the length of the log, however
+    many actions a crawler sends.  The actions then take their slot's visit
+    and are counted by visit and session.
     """
-    seconds = (actions.select("user_id", "session_id", "page_id", parse_action_time(F.col("action_time")).alias("ts"),
-                              action_kind().alias("kind"))
-               .where(F.col("page_id").isNotNull() & F.col("ts").isNotNull())
-               .groupBy("user_id", "ts", "session_id")
-               .agg(F.count(F.lit(1)).alias("n"), _of_kind(KIND_ORDER).alias("orders"),
-                    F.min("page_id").alias("low"), F.max("page_id").alias("high")))
-    in_order = Window.partitionBy("user_id").orderBy("ts")
-    gap = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(in_order))
-    numbered = (seconds.withColumn("starts", F.coalesce(gap > gap_minutes * 60, F.lit(True)).cast("int"))
-                .withColumn("visit", F.sum("starts").over(in_order)))
-    # Both groupings keep the rows where the window put them, by user.
-    per_session = numbered.groupBy("user_id", "visit", "session_id").agg(
-        F.sum("n").alias("n"), F.sum("orders").alias("orders"),
-        F.min(F.struct("ts", "low")).alias("first"), F.max(F.struct("ts", "high")).alias("last"))
-    visits = per_session.groupBy("user_id", "visit").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("action_count"),
-        F.sum("orders").alias("order_count"), F.count(F.lit(1)).alias("session_count"))
-    return visits.select("user_id", F.col("first.ts").alias("visit_start"), F.col("last.ts").alias("visit_end"),
-                         "action_count", "order_count", "session_count",
-                         F.col("first.low").alias("entry_page"), F.col("last.high").alias("exit_page"))
+    gap = int(gap_minutes * 60)
+    valid = (actions.select("user_id", "session_id", "page_id", parse_action_time(F.col("action_time")).alias("ts"),
+                            (action_kind() == KIND_ORDER).alias("ordered"))
+             .where(F.col("page_id").isNotNull() & F.col("ts").isNotNull())
+             .withColumn("slot", floor_div(F.unix_seconds("ts"), max(gap, 1))))
+    slots = valid.groupBy("user_id", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    begun = slots.withColumn("begun", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
+    visits = (begun.withColumn("visit_start", F.max("begun").over(in_order))
+              .withColumn("visit_end", F.max("last").over(Window.partitionBy("user_id", "visit_start")))
+              .select(F.col("user_id").alias("visitor"), F.col("slot").alias("visit_slot"), "visit_start", "visit_end"))
+    own = F.col("user_id").eqNullSafe(F.col("visitor")) & (F.col("slot") == F.col("visit_slot"))
+    visit = ["user_id", "visit_start", "visit_end"]
+    per_session = valid.join(visits, own).groupBy(*visit, "session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("ordered").alias("orders"),
+        F.min(F.when(F.col("ts") == F.col("visit_start"), F.col("page_id"))).alias("entry"),
+        F.max(F.when(F.col("ts") == F.col("visit_end"), F.col("page_id"))).alias("exit"))
+    return per_session.groupBy(*visit).agg(
+        F.sum("n").alias("action_count"), F.sum("orders").alias("order_count"), F.count(F.lit(1)).alias("session_count"),
+        F.min("entry").alias("entry_page"), F.max("exit").alias("exit_page"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -66,6 +67,34 @@ def test_a_visit_ends_only_after_more_than_the_gap(spark):
     assert [(r.action_count, r.session_count, r.entry_page, r.exit_page) for r in got] == [(2, 2, 0, 1), (2, 2, 2, 3)]
 
 
+@pytest.mark.parametrize("gap", [0, 1, 30])
+def test_visits_match_a_walk_over_each_users_actions(spark, gap):
+    rng = random.Random(gap)
+    start = dt.datetime(2024, 1, 1, 23)
+    acts = [(rng.choice([1, 2, None]), start + dt.timedelta(seconds=rng.choice([1, 30, 60, 1800]) * rng.randrange(60)),
+             rng.choice("abc"), rng.randrange(9), rng.choice([None, "5"])) for _ in range(200)]
+    want = []
+    for user in (1, 2, None):
+        own = sorted((a for a in acts if a[0] == user), key=lambda a: a[1])
+        runs = [[own[0]]]
+        for a in own[1:]:
+            if a[1] - runs[-1][-1][1] > dt.timedelta(minutes=gap):
+                runs.append([])
+            runs[-1].append(a)
+        want += [(user, f"{r[0][1]}", f"{r[-1][1]}", len(r), sum(a[4] is not None for a in r), len({a[2] for a in r}),
+                  min(a[3] for a in r if a[1] == r[0][1]), max(a[3] for a in r if a[1] == r[-1][1])) for r in runs]
+    got = users.user_visits(table(spark, [{"user_id": u, "action_time": f"{t}", "session_id": s, "page_id": p,
+                                           "order_category_ids": o} for u, t, s, p, o in acts]), gap)
+    rows = got.withColumns({c: got[c].cast("string") for c in ("visit_start", "visit_end")}).collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(want, key=repr)
+
+
+def test_only_time_slots_are_ordered_for_a_user(spark):
+    plan = users.user_visits(table(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    windows = re.findall(r"Window \[.*", plan)
+    assert windows and all("slot#" in w or "visit_start#" in w for w in windows)
+
+
 def test_empty_tables_give_empty_reports(spark):
     nothing = table(spark, [{}]).limit(0)
     for report in (users.daily_report, users.retention_cohorts, users.user_visits, keywords.keyword_conversion,
