@@ -9,6 +9,11 @@ from shoplytics.functions.text import listed_ids
 from shoplytics.operators.products import pair_counts, product_names
 from shoplytics.operators.topk import top_k_per_group
 
+# Rows that one task counts when a customer's products are replaced by all that they lead to.
+ROWS_PER_TASK = 1_000_000
+# A customer's candidates are counted in so many parts, so that no single customer fills a task.
+CUSTOMER_PARTS = 4
+
 
 def ordered_products(actions: DataFrame) -> DataFrame:
     """``(user_id, product_id)``: each product that a user has ordered, once."""
@@ -16,6 +21,12 @@ def ordered_products(actions: DataFrame) -> DataFrame:
             .distinct())
 
 
+def counting_tasks(actions: DataFrame, n: int) -> int:
+    """Tasks for counting what all ordered products lead to, ``n`` others and the product itself each."""
+    listed = actions.agg(F.sum(F.array_size(listed_ids(F.col("order_product_ids"))))).first()[0] or 0
+    return max(1, -(-listed * (n + 1) // ROWS_PER_TASK))
+
+
 def similar_products(owned: DataFrame, n: int) -> DataFrame:
     """``(product_id, neighbour, similarity)``: each product's ``n`` most similar ones.
 
@@ -41,13 +52,18 @@ def recommendations(actions: DataFrame, products: DataFrame, n: int = 20, k: int
 
     A customer's own products take part in the count as rows without
     support, so that one aggregation both ranks the candidates and leaves
-    out what the customer has.
+    out what the customer has.  Each product leads to up to ``n`` others, so
+    a small table grows many times over here.  The rows are dealt to as many
+    tasks as their number needs before they are counted.
     """
     owned = ordered_products(actions)
     led_to = (owned.join(similar_products(owned, n), "product_id")
               .select("user_id", F.col("neighbour").alias("product_id"), "similarity"))
     own = owned.withColumn("similarity", F.lit(None).cast("double"))
-    candidates = (led_to.unionByName(own).groupBy("user_id", "product_id")
+    part = F.pmod(F.hash("product_id"), F.lit(CUSTOMER_PARTS)).alias("part")
+    candidates = (led_to.unionByName(own).select("*", part)
+                  .repartition(counting_tasks(actions, n), "user_id", "part")
+                  .groupBy("user_id", "part", "product_id")
                   .agg(F.count("similarity").alias("support"), F.max("similarity").alias("best_similarity"),
                        F.count_if(F.col("similarity").isNull()).alias("owned"))
                   .where("owned = 0"))

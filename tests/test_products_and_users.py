@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from shoplytics.operators import attribution, keywords, products, users
+from shoplytics.operators import attribution, keywords, products, recommendations, users
 from shoplytics.sources.schemas import ACTION_SCHEMA
 
 
@@ -95,6 +95,16 @@ def test_only_time_slots_are_ordered_for_a_user(spark):
     assert windows and all("slot#" in w or "visit_start#" in w for w in windows)
 
 
+def test_recommendations_are_counted_in_tasks_of_limited_size(spark, monkeypatch):
+    actions = table(spark, [{"user_id": u, "order_product_ids": f"{u % 4},{u % 3},a"} for u in range(20)])
+    names = spark.createDataFrame([(1, "one")], "product_id long, product_name string")
+    whole = sorted(map(tuple, recommendations.recommendations(actions, names, 4).collect()))
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 20)
+    cut = recommendations.recommendations(actions, names, 4)
+    assert "15), REPARTITION_BY_NUM" in cut._jdf.queryExecution().executedPlan().toString()
+    assert whole and sorted(map(tuple, cut.collect())) == whole
+
+
 def test_empty_tables_give_empty_reports(spark):
     nothing = table(spark, [{}]).limit(0)
     for report in (users.daily_report, users.retention_cohorts, users.user_visits, keywords.keyword_conversion,
