@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,18 @@ _STORED_TYPES = {"date": T.DateType(), "action_time": T.TimestampType()}
 _STORED_SCHEMA = T.StructType([T.StructField(f.name, _STORED_TYPES.get(f.name, f.dataType)) for f in ACTION_SCHEMA]
                               + [T.StructField(DIGEST, T.BinaryType()), T.StructField(BATCH_COLUMN, T.LongType())])
 
+DAY_PARTS = 16
+
+
+def _part(time: Column) -> Column:
+    """The part of its day that an action is compared and written in."""
+    return F.pmod(F.hash("user_id", time), F.lit(DAY_PARTS))
+
+
+def _short(digest: Column) -> Column:
+    """128 bits tell actions apart; tables may also hold digests of full length."""
+    return F.substring(digest, 1, 16)
+
 
 def read_action_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The action log as a stream of Parquet files landing in ``folder``, all new ones at once by default."""
@@ -51,6 +63,28 @@ class ActionTable:
     def rows(self) -> DataFrame:
         return self._stored().select(*ACTION_COLUMNS)
 
+    def unknown(self, actions: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's actions that no earlier batch holds, each once, as they are stored.
+
+        The rows are dealt out once, by day and part of the day's actions.
+        Repeats in the batch and in the table meet there, and the rows are
+        written from there, so that a day gets few files.
+        """
+        time = parse_action_time(F.col("action_time"))
+        days = distinct_days(actions.select(date_of_epoch_ms(F.unix_millis(time)).alias("date")))
+        sent = actions.select(date_of_epoch_ms(F.unix_millis(time)).alias("date"), _part(time).alias("part"),
+                              F.struct(*_CONTENT).alias("action"), F.lit(None).cast("binary").alias("stored"))
+        known = (self._stored().where(F.col("date").isin(days) & (F.col(BATCH_COLUMN) < int(batch_id)))
+                 .select("date", _part(F.col("action_time")).alias("part"), F.lit(None).cast(sent.schema["action"].dataType)
+                         .alias("action"), _short(F.col(DIGEST)).alias("stored")))
+        digest = _short(F.unhex(F.sha2(F.to_json("action", {"ignoreNullFields": "false"}), 256)))
+        new = (sent.union(known).repartition("date", "part")
+               .groupBy("date", "part", F.coalesce("stored", digest).alias(DIGEST))
+               .agg(F.any_value("action").alias("action"), F.count("stored").alias("times_stored"))
+               .where("times_stored = 0"))
+        return (new.select("date", "action.*", DIGEST, F.lit(int(batch_id)).cast("long").alias(BATCH_COLUMN))
+                .withColumn("action_time", parse_action_time(F.col("action_time"))).select(*_STORED_SCHEMA.fieldNames()))
+
     def add(self, actions: DataFrame, batch_id: int) -> None:
         """Store a batch's actions that no earlier batch holds.
 
@@ -58,17 +92,7 @@ class ActionTable:
         delivered again is compared with the batches before it only, and
         so replaces its own partitions by the same rows.
         """
-        content = F.to_json(F.struct(*_CONTENT), {"ignoreNullFields": "false"})
-        time = parse_action_time(F.col("action_time"))
-        sent = (actions.select(*_CONTENT).distinct()
-                .withColumn(DIGEST, F.unhex(F.sha2(content, 256)))
-                .withColumn("action_time", time).withColumn("date", date_of_epoch_ms(F.unix_millis("action_time"))))
-        days = distinct_days(actions.select(date_of_epoch_ms(F.unix_millis(time)).alias("date")))
-        known = (self._stored().where(F.col("date").isin(days) & (F.col(BATCH_COLUMN) < int(batch_id)))
-                 .select("date", DIGEST))
-        (sent.join(known, ["date", DIGEST], "left_anti").withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-         .select(*_STORED_SCHEMA.fieldNames()).hint("rebalance", "date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self.unknown(actions, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", BATCH_COLUMN).parquet(self.path))
 
 

@@ -64,3 +64,12 @@ def test_batches_do_not_change_the_table(spark, work, odd, files):
     assert got.count() == typed.count() == got.distinct().count()
     assert got.where("date <> to_date(action_time)").isEmpty()
     assert got.withColumn("action_time", got.action_time.cast("string")).select(*content).exceptAll(typed).isEmpty()
+
+
+def test_actions_are_dealt_out_once(spark, work):
+    stores = IngestStores.at(spark, f"{work}/store")
+    stores.actions.add(table(spark, [{"session_id": "a"}]), 0)
+    new = stores.actions.unknown(table(spark, [{"session_id": s} for s in "aab"]), 1)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert [r.session_id for r in new.collect()] == ["b"]
