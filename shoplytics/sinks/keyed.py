@@ -249,6 +249,11 @@ class ValueStore(_BatchStore):
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        if len(values) == 1:
+            # A single number is kept in place in a hash table; a struct would need a sort.
+            return (rows.groupBy(*self.keys).agg(F.max_by(values[0], BATCH_COLUMN).alias(values[0]),
+                                                 F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+                    .select(*self.stored_schema.fieldNames()))
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, BATCH_COLUMN), BATCH_COLUMN).alias("_value"))
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_value.{c}").alias(c)

@@ -108,3 +108,12 @@ def test_a_redelivered_batch_loses_the_days_it_no_longer_has(spark):
     store.add(spark.createDataFrame([(dt.date(2026, 3, d), "a", "u", 1) for d in (1, 2)], kind), 1)
     store.add(spark.createDataFrame([(dt.date(2026, 3, 2), "a", "u", 1)], kind), 1)
     assert [r.date.day for r in store.totals().collect()] == [2]
+
+
+def test_latest_numbers_are_found_without_a_sort(spark):
+    store = ValueStore(spark, _folder(), ["k"], spark.createDataFrame([], "k string, click_count long").schema)
+    for batch, pairs in enumerate(([("a", 1), ("b", 2)], [("a", 3), ("b", None)])):
+        store.put(_deltas(spark, pairs), batch)
+    current = store.current()
+    assert "SortAggregate" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, current.collect())) == [("a", 3), ("b", None)]
